@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -21,6 +22,17 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _scalar(v):
+    """Dates and timestamps as epoch microseconds, other values unchanged."""
+    if isinstance(v, datetime.datetime):
+        ts = pd.Timestamp(v)
+        ts = ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts
+        return int(ts.value // 1000)
+    if isinstance(v, datetime.date):
+        return int(pd.Timestamp(v).value // 1000)
+    return v
+
+
 def _normalize(df: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame()
     for col in df.columns:
@@ -30,7 +42,7 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
         elif s.dtype == object:
-            s = s.map(lambda v: v.isoformat() if hasattr(v, "isoformat") else v)
+            s = s.map(_scalar)
         out[col] = s
     return out
 
