@@ -44,7 +44,7 @@ def block_plan(alpha: float) -> tuple[float, int, int]:
     return lam, rows, carried
 
 
-def ewma_series(df: DataFrame, key: str, index: str, x: str,
+def ewma_series(df: DataFrame, key: str | Sequence[str], index: str, x: str,
                 alphas: Sequence[float], with_alpha: bool = False) -> DataFrame:
     """Adds ``click_ma`` and ``impression_ma``: EWMAs of ``x`` and ``1 - x``.
 
@@ -52,6 +52,7 @@ def ewma_series(df: DataFrame, key: str, index: str, x: str,
     ``x`` is 1.0 or 0.0. With several alphas (or ``with_alpha``) each row is
     repeated per alpha with an ``alpha`` column.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     parts = []
     for alpha in alphas:
         lam, rows, carried = block_plan(alpha)
@@ -64,7 +65,7 @@ def ewma_series(df: DataFrame, key: str, index: str, x: str,
         frame = frame.unionByName(part)
     frame = frame.withColumn("_r", F.col(index) - F.col("_blk") * F.col("_B"))
 
-    group = ["alpha", key, "_blk"]
+    group = ["alpha", *keys, "_blk"]
     xc = F.col(x).cast("double")
     grow = F.exp(F.col("_lam") * F.col("_r"))
     running = Window.partitionBy(*group).orderBy("_r").rowsBetween(Window.unboundedPreceding, 0)
@@ -77,13 +78,13 @@ def ewma_series(df: DataFrame, key: str, index: str, x: str,
             .agg(F.max("_r").alias("_len"), F.first("_lam").alias("_lam"),
                  F.first("_B").alias("_B"), F.first("_D").alias("_D"),
                  F.max_by("_pc", "_r").alias("_sc"), F.max_by("_pi", "_r").alias("_si")))
-    ends = ends.select("alpha", key, "_blk", "_lam", "_B", "_D",
+    ends = ends.select("alpha", *keys, "_blk", "_lam", "_B", "_D",
                        (F.exp(-F.col("_lam") * F.col("_len")) * F.col("_sc")).alias("_tc"),
                        (F.exp(-F.col("_lam") * F.col("_len")) * F.col("_si")).alias("_ti"))
-    spread = ends.select("alpha", key, "_lam", "_B", "_tc", "_ti", "_blk",
+    spread = ends.select("alpha", *keys, "_lam", "_B", "_tc", "_ti", "_blk",
                          F.explode(F.sequence(F.lit(0), F.col("_D") - 1)).alias("_d"))
     decay = F.exp(-F.col("_lam") * F.col("_B") * F.col("_d"))
-    carry = (spread.groupBy("alpha", key, (F.col("_blk") + 1 + F.col("_d")).alias("_blk"))
+    carry = (spread.groupBy("alpha", *keys, (F.col("_blk") + 1 + F.col("_d")).alias("_blk"))
              .agg(F.sum(F.col("_tc") * decay).alias("_ec"), F.sum(F.col("_ti") * decay).alias("_ei")))
 
     shrink = F.exp(-F.col("_lam") * F.col("_r"))

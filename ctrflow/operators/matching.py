@@ -30,10 +30,17 @@ def _first_per_group(ev: DataFrame, group: Sequence[str], order: Sequence[str])
     return ev.groupBy(*group).agg(first).select(*[F.col(f"_first.{c}").alias(c) for c in IDENTITY])
 
 
-def seen_flags(ev: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, user: str = "user_id") -> DataFrame:
-    """Adds ``seen``: whether the user had an earlier event in ``order``."""
-    firsts = _first_per_group(ev, [user], order).withColumn("_is_first", F.lit(True))
-    return (ev.join(firsts, IDENTITY, "left")
+def seen_flags(ev: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, user: str = "user_id",
+               scope: Sequence[str] = ()) -> DataFrame:
+    """Adds ``seen``: whether the user had an earlier event in ``order``.
+
+    ``scope`` columns split the input into independent runs (for example one
+    per consumer group), each with its own memory of users.
+    """
+    firsts = (ev.groupBy(*scope, user).agg(F.min(F.struct(*order)).alias("_first"))
+              .select(*scope, *[F.col(f"_first.{c}").alias(c) for c in IDENTITY])
+              .withColumn("_is_first", F.lit(True)))
+    return (ev.join(firsts, [*scope, *IDENTITY], "left")
             .withColumn("seen", F.col("_is_first").isNull())
             .drop("_is_first"))
 

@@ -31,11 +31,15 @@ FIT_ALPHAS = (0.1, 0.03, 0.01, 0.003, 0.001, 0.0003)
 
 
 def decayed_series(outcomes: DataFrame, alpha: float = ALPHA,
-                   order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The per-ad EWMA series of matched outcomes, one row per outcome."""
-    numbered = ordered_index(outcomes, [*order, "clicked"], group=["ad_id"], name="n")
+                   order: Sequence[str] = ARRIVAL_ORDER, scope: Sequence[str] = ()) -> DataFrame:
+    """The per-ad EWMA series of matched outcomes, one row per outcome.
+
+    ``scope`` columns keep independent series per value (e.g. per consumer group).
+    """
+    keys = [*scope, "ad_id"]
+    numbered = ordered_index(outcomes, [*order, "clicked"], group=keys, name="n")
     series = ewma_series(numbered.withColumn("_x", F.col("clicked").cast("double")),
-                         "ad_id", "n", "_x", [alpha])
+                         keys, "n", "_x", [alpha])
     return series.withColumn("ctr", decayed_rate()).drop("_x")
 
 

@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ctrflow.operators.matching import outcomes_from_flags, seen_flags
 from ctrflow.operators.messages import distinct_messages
 from ctrflow.plans.common import MESSAGES_AND_EVENTS_SQL, events, raw_messages
+from ctrflow.plans.decayed import decayed_series
+from ctrflow.plans.matching import MATCH_EVENT_COLUMNS
 from ctrflow.sources.topics import (CLICK_TOPIC, IDENTITY, IMPRESSION_TOPIC, OFFSETS_TABLE,
                                     read_consumer_offsets, table_path)
 
@@ -105,3 +108,25 @@ WITH commits AS (SELECT DISTINCT * FROM consumer_offsets), ordered AS (
 SELECT consumer_group, topic, kafka_partition, committed_at, committed_offset, previous_offset
 FROM ordered WHERE committed_offset < previous_offset
 """
+
+
+def replay_from_offsets(spark: SparkSession, folder: str, alpha: float = 0.001) -> DataFrame:
+    """Decayed CTR of each group restarting without state, against a full replay.
+
+    Each consumer group reads its backlog (messages at or after its resume
+    offsets) with empty matching and averaging state. Every outcome of that
+    restart is shown with the value the full replay gives the same outcome.
+    """
+    resume = _small(resume_offsets(distinct_commits(spark, folder)))
+    ev = events(spark, folder, MATCH_EVENT_COLUMNS)
+    backlog = (ev.join(resume, PARTITION_KEYS)
+               .where(F.col("kafka_offset") >= F.col("resume_offset")).drop("resume_offset"))
+    restarted = decayed_series(
+        outcomes_from_flags(seen_flags(backlog, scope=["consumer_group"])), alpha,
+        scope=["consumer_group"])
+    full = decayed_series(outcomes_from_flags(seen_flags(ev)), alpha).select(
+        *IDENTITY, "clicked", F.col("n").alias("full_n"), F.col("ctr").alias("full_ctr"))
+    return (restarted.join(full, [*IDENTITY, "clicked"], "left")
+            .select("consumer_group", *IDENTITY, "logged_at", "ad_id", "clicked", "n",
+                    "click_ma", "impression_ma", "ctr", "full_n", "full_ctr",
+                    (F.col("ctr") - F.col("full_ctr")).alias("ctr_difference")))
