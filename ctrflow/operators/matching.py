@@ -31,13 +31,16 @@ def _first_per_group(ev: DataFrame, group: Sequence[str], order: Sequence[str])
 
 
 def seen_flags(ev: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, user: str = "user_id",
-               scope: Sequence[str] = ()) -> DataFrame:
+               scope: Sequence[str] = (), candidates: DataFrame | None = None) -> DataFrame:
     """Adds ``seen``: whether the user had an earlier event in ``order``.
 
     ``scope`` columns split the input into independent runs (for example one
-    per consumer group), each with its own memory of users.
+    per consumer group), each with its own memory of users. ``candidates``
+    may hold the same events with copies of messages left in; the first
+    events are taken from it, which spares a de-duplication shuffle.
     """
-    firsts = (ev.groupBy(*scope, user).agg(F.min(F.struct(*order)).alias("_first"))
+    source = ev if candidates is None else candidates
+    firsts = (source.groupBy(*scope, user).agg(F.min(F.struct(*order)).alias("_first"))
               .select(*scope, *[F.col(f"_first.{c}").alias(c) for c in IDENTITY])
               .withColumn("_is_first", F.lit(True)))
     return (ev.join(firsts, [*scope, *IDENTITY], "left")
@@ -169,7 +172,7 @@ def clicked_impressions(ev: DataFrame, max_delay_s: int = 20, bucket_s: int = 60
 
 def bloom_flags(ev: DataFrame, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES,
                 shards: int | None = None, order: Sequence[str] = ARRIVAL_ORDER,
-                user: str = "user_id") -> DataFrame:
+                user: str = "user_id", candidates: DataFrame | None = None) -> DataFrame:
     """Adds ``flagged``: the never-expiring Bloom filter's seen-before answer.
 
     The filter before an event holds exactly the positions of all earlier
@@ -178,9 +181,11 @@ def bloom_flags(ev: DataFrame, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_H
     to set one of its positions. The first setter of each position is a
     ``min`` per position (at most ``bits`` rows per shard, aggregated
     partially), and the set of first setters is matched back by identity.
-    With ``shards``, each shard of users has its own filter.
+    With ``shards``, each shard of users has its own filter. ``candidates``
+    may hold the same events with copies left in, as for :func:`seen_flags`.
     """
-    positioned = ev.select(*IDENTITY, *[c for c in order if c not in IDENTITY],
+    source = ev if candidates is None else candidates
+    positioned = source.select(*IDENTITY, *[c for c in order if c not in IDENTITY],
                            F.explode(F.array_distinct(filter_positions(F.col(user), bits, hashes)))
                            .alias("_pos"),
                            *([shard_of(F.col(user), shards).alias("shard")] if shards else []))

@@ -60,6 +60,16 @@ def well_formed_events(raw: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -
     return distinct_messages(events).select(*columns)
 
 
+def well_formed_rows(raw: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """Well-formed rows with copies of a message kept.
+
+    For order statistics over the arrival key (a first event, a first
+    setter) copies change nothing, since they share the key; reading these
+    rows skips the de-duplication shuffle.
+    """
+    return parsed(raw).where(F.col("reason").isNull()).select(*columns)
+
+
 def malformed_messages(raw: DataFrame) -> DataFrame:
     """Distinct messages whose payload yields no user and ad, with the reason."""
     bad = parsed(raw).where(F.col("reason").isNotNull()).select(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ctrflow.operators.messages import EVENT_COLUMNS, well_formed_events
+from ctrflow.operators.messages import EVENT_COLUMNS, well_formed_events, well_formed_rows
 from ctrflow.session import apply_sql_settings
 from ctrflow.sources.topics import read_topic_folder
 
@@ -26,6 +26,11 @@ def events(spark: SparkSession, folder: str, columns: Sequence[str] = EVENT_COLU
     return well_formed_events(raw_messages(spark, folder), columns)
 
 
+def event_rows(spark: SparkSession, folder: str, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """Well-formed events of ``folder`` with copies of messages left in."""
+    return well_formed_rows(raw_messages(spark, folder), columns)
+
+
 # Reference SQL (DuckDB dialect) for the parsing every plan starts from, over
 # views named after the tables. ``messages`` has one row per identity with the
 # decoded text: valid UTF-8 as is, otherwise each undecodable byte (rendered

@@ -20,7 +20,7 @@ from ctrflow.operators.ewma import decayed_rate, ewma_latest, ewma_series
 from ctrflow.operators.matching import (bloom_flags, interval_outcomes, outcomes_from_flags,
                                         seen_flags)
 from ctrflow.operators.ordering import ordered_index
-from ctrflow.plans.common import events
+from ctrflow.plans.common import event_rows, events
 from ctrflow.plans.matching import MATCH_EVENT_COLUMNS, hour_bounds, seen_outcomes
 from ctrflow.sources.topics import ARRIVAL_ORDER, IDENTITY
 
@@ -93,7 +93,8 @@ def decayed_ctr_interval(spark: SparkSession, folder: str, alpha: float = ALPHA,
 def decayed_ctr_bloom(spark: SparkSession, folder: str, alpha: float = ALPHA,
                       bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES) -> DataFrame:
     """Decayed CTR with the seen test made by one never-expiring Bloom filter."""
-    flagged = bloom_flags(events(spark, folder, MATCH_EVENT_COLUMNS), bits, hashes)
+    rows = event_rows(spark, folder, [*IDENTITY, "logged_at", "user_id"])
+    flagged = bloom_flags(events(spark, folder, MATCH_EVENT_COLUMNS), bits, hashes, candidates=rows)
     outcomes = outcomes_from_flags(flagged, flag="flagged")
     return decayed_series(outcomes, alpha).select(*SERIES_COLUMNS)
 

@@ -10,7 +10,7 @@ from ctrflow.functions.rates import click_rate
 from ctrflow.operators.matching import (bloom_flags, clicked_impressions, first_position_times,
                                         interval_clicks, interval_outcomes, outcomes_from_flags,
                                         seen_flags, seen_within_flags)
-from ctrflow.plans.common import MESSAGES_AND_EVENTS_SQL, events
+from ctrflow.plans.common import MESSAGES_AND_EVENTS_SQL, event_rows, events
 from ctrflow.sources.topics import ARRIVAL_ORDER, IDENTITY
 
 MATCH_EVENT_COLUMNS = [*IDENTITY, "ts", "logged_at", "user_id", "ad_id", "kind"]
@@ -21,7 +21,9 @@ TTL_S = 3600
 
 def seen_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes of the seen-user rule in arrival order, with event columns."""
-    return outcomes_from_flags(seen_flags(events(spark, folder, MATCH_EVENT_COLUMNS)))
+    ev = events(spark, folder, MATCH_EVENT_COLUMNS)
+    firsts_from = event_rows(spark, folder, [*IDENTITY, "logged_at", "user_id"])
+    return outcomes_from_flags(seen_flags(ev, candidates=firsts_from))
 
 
 def match_seen(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,13 +126,15 @@ def bloom_seen_flag(spark: SparkSession, folder: str, bits: int = DEFAULT_BITS,
                     hashes: int = DEFAULT_HASHES) -> DataFrame:
     """The never-expiring Bloom filter's seen-before flag for every event."""
     ev = events(spark, folder, [*IDENTITY, "logged_at", "user_id"])
-    return bloom_flags(ev, bits, hashes).select(*IDENTITY, "user_id", "flagged")
+    rows = event_rows(spark, folder, [*IDENTITY, "logged_at", "user_id"])
+    return bloom_flags(ev, bits, hashes, candidates=rows).select(*IDENTITY, "user_id", "flagged")
 
 
 def bloom_sharded_seen_flag(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
     """Seen-before flags with one Bloom filter per user shard."""
     ev = events(spark, folder, [*IDENTITY, "logged_at", "user_id"])
-    return bloom_flags(ev, shards=shards).select(*IDENTITY, "user_id", "shard", "flagged")
+    rows = event_rows(spark, folder, [*IDENTITY, "logged_at", "user_id"])
+    return bloom_flags(ev, shards=shards, candidates=rows).select(*IDENTITY, "user_id", "shard", "flagged")
 
 
 def bloom_false_positives(spark: SparkSession, folder: str) -> DataFrame:
