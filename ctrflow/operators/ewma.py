@@ -69,15 +69,15 @@ def ewma_series(df: DataFrame, key: str | Sequence[str], index: str, x: str,
     xc = F.col(x).cast("double")
     grow = F.exp(F.col("_lam") * F.col("_r"))
     running = Window.partitionBy(*group).orderBy("_r").rowsBetween(Window.unboundedPreceding, 0)
-    scanned = (frame.withColumn("_pc", F.sum(xc * grow).over(running))
-               .withColumn("_pi", F.sum((F.lit(1.0) - xc) * grow).over(running)))
+    scanned = frame.select("*", F.sum(xc * grow).over(running).alias("_pc"),
+                           F.sum((F.lit(1.0) - xc) * grow).over(running).alias("_pi"))
 
-    # End-of-block states, read off the last row of each block; the scan is
-    # already partitioned by block, so this needs no further shuffle.
-    ends = (scanned.groupBy(*group)
+    # End-of-block states in closed form, exp(-lam * len) * sum(x * exp(lam * r)),
+    # from the same (reused) shuffle as the scan, without a second sort.
+    ends = (frame.groupBy(*group)
             .agg(F.max("_r").alias("_len"), F.first("_lam").alias("_lam"),
                  F.first("_B").alias("_B"), F.first("_D").alias("_D"),
-                 F.max_by("_pc", "_r").alias("_sc"), F.max_by("_pi", "_r").alias("_si")))
+                 F.sum(xc * grow).alias("_sc"), F.sum((F.lit(1.0) - xc) * grow).alias("_si")))
     ends = ends.select("alpha", *keys, "_blk", "_lam", "_B", "_D",
                        (F.exp(-F.col("_lam") * F.col("_len")) * F.col("_sc")).alias("_tc"),
                        (F.exp(-F.col("_lam") * F.col("_len")) * F.col("_si")).alias("_ti"))
