@@ -135,39 +135,74 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_tim
     return matched.unionByName(unmatched_time)
 
 
-def interval_clicks(ev: DataFrame, max_delay_s: int = 20, bucket_s: int = 60) -> DataFrame:
-    """Clicks with ``matched``: an impression of the same user and ad within the delay.
-
-    Also adds ``delay_us``, the time since the latest impression at or
-    before the click (null when there is none).
+def asof_within(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str,
+                right_time: str, max_gap_s: float, out: str = "match_us",
+                backward: bool = True) -> DataFrame:
+    """Like :func:`asof_latest`, but only right times within ``max_gap_s``.
+
+    Buckets are ``max_gap_s`` wide and every right row is also placed in the
+    next bucket, so a left row finds every candidate inside its own bucket:
+    one shuffle and one window, no carried table. ``out`` is null when no
+    right time lies within the gap.
     """
+    sign = 1 if backward else -1
+    width = max(int(max_gap_s * MICROS), 1)
+    lt = F.lit(sign) * F.unix_micros(F.col(left_time))
+    rt = F.lit(sign) * F.unix_micros(F.col(right_time))
+    lefts = (left.withColumn("_t", lt).withColumn("_side", F.lit(1))
+             .withColumn("_b", floor_div(F.col("_t"), width)))
+    rights = (right.where(F.col(right_time).isNotNull())
+              .select(*keys, rt.alias("_t"), F.lit(0).alias("_side"))
+              .withColumn("_b", F.explode(F.array(floor_div(F.col("_t"), width),
+                                                  floor_div(F.col("_t"), width) + 1))))
+    both = lefts.where(F.col("_t").isNotNull()).unionByName(rights, allowMissingColumns=True)
+    running = (Window.partitionBy(*keys, "_b").orderBy("_t", "_side")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    near = F.max(F.when(F.col("_side") == 0, F.col("_t"))).over(running)
+    matched = (both.select("*", near.alias("_near")).where(F.col("_side") == 1)
+               .withColumn(out, F.when(F.col("_t") - F.col("_near") <= F.lit(width),
+                                       F.lit(sign) * F.col("_near")))
+               .drop("_t", "_side", "_b", "_near"))
+    no_time = (lefts.where(F.col("_t").isNull()).withColumn(out, F.lit(None).cast("bigint"))
+               .drop("_t", "_side", "_b"))
+    return matched.unionByName(no_time)
+
+
+def interval_clicks(ev: DataFrame, max_delay_s: int = 20) -> DataFrame:
+    """Clicks with ``matched``: an impression of the same user and ad at most
+    ``max_delay_s`` before (or at) the click's event time."""
+    imps = ev.where(F.col("kind") == "impression").select("user_id", "ad_id", F.col("ts").alias("_its"))
+    clicks = ev.where(F.col("kind") == "click")
+    found = asof_within(clicks, imps, ["user_id", "ad_id"], "ts", "_its", max_delay_s, "_imp_us")
+    return found.withColumn("matched", F.col("_imp_us").isNotNull()).drop("_imp_us")
+
+
+def click_delays(ev: DataFrame, bucket_s: int = 60) -> DataFrame:
+    """Clicks with ``delay_us``: time since the latest impression of the same
+    user and ad at or before the click, however long ago (null if none)."""
     imps = ev.where(F.col("kind") == "impression").select("user_id", "ad_id", F.col("ts").alias("_its"))
     clicks = ev.where(F.col("kind") == "click")
     with_latest = asof_latest(clicks, imps, ["user_id", "ad_id"], "ts", "_its", "_imp_us",
                               backward=True, bucket_s=bucket_s)
-    delay = F.unix_micros(F.col("ts")) - F.col("_imp_us")
-    return (with_latest.withColumn("delay_us", delay)
-            .withColumn("matched", F.coalesce(F.col("delay_us") <= F.lit(max_delay_s * MICROS), F.lit(False)))
-            .drop("_imp_us"))
+    return with_latest.withColumn("delay_us", F.unix_micros(F.col("ts")) - F.col("_imp_us")).drop("_imp_us")
 
 
 def interval_outcomes(ev: DataFrame, max_delay_s: int = 20) -> DataFrame:
     """Every impression as false, and each click matched within the delay as true."""
     imps = ev.where(F.col("kind") == "impression").withColumn("clicked", F.lit(False))
     matched = (interval_clicks(ev, max_delay_s).where(F.col("matched"))
-               .drop("matched", "delay_us").withColumn("clicked", F.lit(True)))
+               .drop("matched").withColumn("clicked", F.lit(True)))
     return imps.unionByName(matched)
 
 
-def clicked_impressions(ev: DataFrame, max_delay_s: int = 20, bucket_s: int = 60) -> DataFrame:
-    """Impressions with ``clicked``: a click of the same user and ad within the delay after."""
+def clicked_impressions(ev: DataFrame, max_delay_s: int = 20) -> DataFrame:
+    """Impressions with ``clicked``: a click of the same user and ad at most
+    ``max_delay_s`` after (or at) the impression's event time."""
     clicks = ev.where(F.col("kind") == "click").select("user_id", "ad_id", F.col("ts").alias("_cts"))
     imps = ev.where(F.col("kind") == "impression")
-    with_next = asof_latest(imps, clicks, ["user_id", "ad_id"], "ts", "_cts", "_click_us",
-                            backward=False, bucket_s=bucket_s)
-    gap = F.col("_click_us") - F.unix_micros(F.col("ts"))
-    return (with_next.withColumn("clicked", F.coalesce(gap <= F.lit(max_delay_s * MICROS), F.lit(False)))
-            .drop("_click_us"))
+    found = asof_within(imps, clicks, ["user_id", "ad_id"], "ts", "_cts", max_delay_s, "_click_us",
+                        backward=False)
+    return found.withColumn("clicked", F.col("_click_us").isNotNull()).drop("_click_us")
 
 
 def bloom_flags(ev: DataFrame, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES,
@@ -178,17 +213,24 @@ def bloom_flags(ev: DataFrame, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_H
     The filter before an event holds exactly the positions of all earlier
     events, because adding a key whose positions are already set changes
     nothing. So an event is *not* flagged exactly when it is the first event
-    to set one of its positions. The first setter of each position is a
-    ``min`` per position (at most ``bits`` rows per shard, aggregated
-    partially), and the set of first setters is matched back by identity.
+    to set one of its positions. Only a user's first event can be one, so
+    positions are expanded for first events only; the first setter of each
+    position is a ``min`` per position (at most ``bits`` rows per shard,
+    aggregated partially), and the set of first setters is matched back by
+    identity.
     With ``shards``, each shard of users has its own filter. ``candidates``
     may hold the same events with copies left in, as for :func:`seen_flags`.
     """
     source = ev if candidates is None else candidates
-    positioned = source.select(*IDENTITY, *[c for c in order if c not in IDENTITY],
-                           F.explode(F.array_distinct(filter_positions(F.col(user), bits, hashes)))
-                           .alias("_pos"),
-                           *([shard_of(F.col(user), shards).alias("shard")] if shards else []))
+    # All events of a user share its positions, so only each user's first
+    # event can be the first to set a position.
+    order_only = [c for c in order if c not in IDENTITY]
+    firsts = (source.groupBy(user).agg(F.min(F.struct(*order)).alias("_f"))
+              .select(user, *[F.col(f"_f.{c}").alias(c) for c in order]))
+    positioned = firsts.select(*IDENTITY, *order_only,
+                               F.explode(F.array_distinct(filter_positions(F.col(user), bits, hashes)))
+                               .alias("_pos"),
+                               *([shard_of(F.col(user), shards).alias("shard")] if shards else []))
     group = ["shard", "_pos"] if shards else ["_pos"]
     setters = (_first_per_group(positioned, group, order).distinct()
                .withColumn("_sets_bit", F.lit(True)))
@@ -202,6 +244,11 @@ def bloom_flags(ev: DataFrame, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_H
 
 def first_position_times(ev: DataFrame, time_col: str = "logged_at", bits: int = DEFAULT_BITS,
                          hashes: int = DEFAULT_HASHES, user: str = "user_id") -> DataFrame:
-    """Each filter position with the time it was first set."""
-    return (ev.select(F.col(time_col), F.explode(filter_positions(F.col(user), bits, hashes)).alias("pos"))
+    """Each filter position with the time it was first set.
+
+    A position is first set by some user's first event, so the per-user
+    earliest time is expanded, not every event.
+    """
+    firsts = ev.groupBy(user).agg(F.min(time_col).alias(time_col))
+    return (firsts.select(F.col(time_col), F.explode(filter_positions(F.col(user), bits, hashes)).alias("pos"))
             .groupBy("pos").agg(F.min(time_col).alias("first_set")))

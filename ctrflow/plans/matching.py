@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ctrflow.functions.hashing import DEFAULT_BITS, DEFAULT_HASHES
 from ctrflow.functions.rates import click_rate
-from ctrflow.operators.matching import (bloom_flags, clicked_impressions, first_position_times,
-                                        interval_clicks, interval_outcomes, outcomes_from_flags,
-                                        seen_flags, seen_within_flags)
+from ctrflow.operators.matching import (bloom_flags, click_delays, clicked_impressions,
+                                        first_position_times, interval_clicks, interval_outcomes,
+                                        outcomes_from_flags, seen_flags, seen_within_flags)
 from ctrflow.plans.common import MESSAGES_AND_EVENTS_SQL, event_rows, events
 from ctrflow.sources.topics import ARRIVAL_ORDER, IDENTITY
 
@@ -73,7 +73,7 @@ def unique_click_ctr(spark: SparkSession, folder: str, max_delay_s: int = MAX_DE
 
 def click_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per whole second of delay since the latest matching impression."""
-    clicks = interval_clicks(events(spark, folder, MATCH_EVENT_COLUMNS))
+    clicks = click_delays(events(spark, folder, MATCH_EVENT_COLUMNS))
     delay_s = F.floor(F.col("delay_us") / F.lit(1_000_000)).cast("bigint")
     return (clicks.where(F.col("delay_us").isNotNull())
             .groupBy(delay_s.alias("delay_s")).agg(F.count("*").alias("clicks")))
