@@ -257,3 +257,33 @@ SELECT h.hour_start, coalesce(n.new_users, 0)::BIGINT AS new_users,
        sum(coalesce(n.new_users, 0)) OVER (ORDER BY h.hour_start)::BIGINT AS total_users
 FROM hours h LEFT JOIN new n USING (hour_start)
 """
+
+_INTERVAL_MATCHED_SQL = """
+, matched AS (
+  SELECT c.ad_id, c.topic, c.kafka_partition, c.kafka_offset FROM events c
+  WHERE c.kind = 'click' AND EXISTS (
+    SELECT 1 FROM events i WHERE i.kind = 'impression' AND i.user_id = c.user_id AND i.ad_id = c.ad_id
+      AND i.ts <= c.ts AND c.ts <= i.ts + INTERVAL 20 SECOND)
+)
+"""
+
+INTERVAL_MATCHED_CTR_SQL = MESSAGES_AND_EVENTS_SQL + _INTERVAL_MATCHED_SQL + """
+, imps AS (SELECT ad_id, count(*) AS impressions FROM events WHERE kind = 'impression' GROUP BY ad_id)
+, mc AS (SELECT ad_id, count(*) AS matched_clicks FROM matched GROUP BY ad_id)
+SELECT i.ad_id, i.impressions, coalesce(m.matched_clicks, 0)::BIGINT AS matched_clicks,
+       coalesce(m.matched_clicks, 0) / i.impressions AS ctr
+FROM imps i LEFT JOIN mc m USING (ad_id)
+"""
+
+SEEN_RULE_INFLATION_SQL = MESSAGES_AND_EVENTS_SQL + _INTERVAL_MATCHED_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+                               ORDER BY logged_at, topic, kafka_partition, kafka_offset) > 1 AS seen
+  FROM events
+), s AS (SELECT ad_id, count(*) AS clicks_seen FROM ranked WHERE seen GROUP BY ad_id)
+, m AS (SELECT ad_id, count(*) AS clicks_interval FROM matched GROUP BY ad_id)
+SELECT ad_id, coalesce(clicks_seen, 0)::BIGINT AS clicks_seen,
+       coalesce(clicks_interval, 0)::BIGINT AS clicks_interval,
+       (coalesce(clicks_seen, 0) - coalesce(clicks_interval, 0))::BIGINT AS excess
+FROM s FULL JOIN m USING (ad_id)
+"""
