@@ -80,3 +80,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class state_partitions:
+    """Context manager: the shuffle partition count a streaming query starts with.
+
+    A stateful query keeps the partition count of its first start in its
+    checkpoint; it should match the cluster's parallelism rather than a
+    batch-oriented default. The previous setting is restored on exit.
+    """
+
+    def __init__(self, spark: SparkSession, partitions: int | None = None) -> None:
+        self.spark = spark
+        self.partitions = partitions or spark.sparkContext.defaultParallelism
+
+    def __enter__(self) -> int:
+        self.previous = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.partitions))
+        return self.partitions
+
+    def __exit__(self, *exc) -> None:
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.previous)

@@ -31,12 +31,13 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from ctrflow.functions.hashing import DEFAULT_BITS, DEFAULT_HASHES, filter_positions
 from ctrflow.operators.messages import parsed
 from ctrflow.plans.common import raw_messages
-from ctrflow.session import work_path
+from ctrflow.session import state_partitions, work_path
 from ctrflow.sources.topics import ARRIVAL_ORDER, IDENTITY, stream_topic_files
 from ctrflow.streaming.replay import stage_messages
 
 ALPHA = 0.001
 REPLAY_FILES = 12
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEDUP_DELAY = "10 minutes"
 
 OUTCOME_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, logged_at timestamp, "
@@ -168,13 +169,19 @@ def decayed_stream_frame(messages: DataFrame, alpha: float = ALPHA, bloom: bool
 
 
 def run_decayed_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                       alpha: float = ALPHA, bloom: bool = False) -> None:
-    """Process every file now in ``source`` and stop; state stays in ``checkpoint``."""
+                       alpha: float = ALPHA, bloom: bool = False, partitions: int | None = None) -> None:
+    """Process every file now in ``source`` and stop; state stays in ``checkpoint``.
+
+    Keyed state processors need the RocksDB state store, so it is selected
+    here for sessions that were not built with it.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     portable_processors()
     frame = decayed_stream_frame(stream_topic_files(spark, source), alpha, bloom)
-    query = (frame.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(sink))
+    with state_partitions(spark, partitions):
+        query = (frame.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start(sink))
     query.awaitTermination()
 
 
