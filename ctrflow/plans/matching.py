@@ -96,16 +96,29 @@ def seen_rule_inflation(spark: SparkSession, folder: str) -> DataFrame:
 def click_before_impression(spark: SparkSession, folder: str) -> DataFrame:
     """Per ad, clicks arriving before every impression of the same user and ad.
 
-    The first impression per (user, ad) is a partial aggregate; the clicks
-    are joined to it on (user, ad), where adaptive execution splits a hot
-    pair's partition across tasks.
+    Arrival time is cut into hours. Inside each (user, ad, hour) a window
+    tells whether an impression came earlier in that hour; a table with one
+    row per (user, ad, hour) tells whether one came in an earlier hour and
+    whether the pair has one at all. A hot pair is thus split by hour, and
+    the summary table grows with the time span, not with traffic.
     """
     ev = events(spark, folder, ["logged_at", *IDENTITY, "user_id", "ad_id", "kind"])
-    first_imp = (ev.where(F.col("kind") == "impression").groupBy("user_id", "ad_id")
-                 .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_first")))
-    clicks = ev.where(F.col("kind") == "click").select("user_id", "ad_id", F.struct(*ARRIVAL_ORDER).alias("_key"))
-    return (clicks.join(first_imp, ["user_id", "ad_id"])
-            .where(F.col("_key") < F.col("_first"))
+    pair_hour = ["user_id", "ad_id", "_hour"]
+    both = ev.select("user_id", "ad_id", F.date_trunc("hour", "logged_at").alias("_hour"),
+                     F.struct(*ARRIVAL_ORDER).alias("_key"),
+                     (F.col("kind") == "impression").cast("int").alias("_imp"))
+    earlier_in_hour = Window.partitionBy(*pair_hour).orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    clicks = (both.select("*", F.max("_imp").over(earlier_in_hour).alias("_imp_before"))
+              .where(F.col("_imp") == 0))
+    hours = both.groupBy(*pair_hour).agg(F.max("_imp").alias("_has_imp"))
+    by_pair = Window.partitionBy("user_id", "ad_id")
+    hours = hours.select(*pair_hour,
+                         F.max("_has_imp").over(by_pair.orderBy("_hour")
+                                                .rowsBetween(Window.unboundedPreceding, -1)).alias("_imp_earlier"),
+                         F.max("_has_imp").over(by_pair).alias("_imp_any"))
+    early = ((F.coalesce(F.col("_imp_before"), F.lit(0)) == 0)
+             & (F.coalesce(F.col("_imp_earlier"), F.lit(0)) == 0) & (F.col("_imp_any") == 1))
+    return (clicks.join(hours, pair_hour).where(early)
             .groupBy("ad_id").agg(F.count("*").alias("early_clicks")))
 
 
