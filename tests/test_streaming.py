@@ -18,3 +18,23 @@ def test_decayed_stream_with_restart_equals_batch(spark, small_dir):
     expected = decayed.decayed_ctr(spark, small_dir).toPandas()
     got = decayed_stream.checkpoint_resume(spark, small_dir, files=6).toPandas()
     assert_same_rows(got[expected.columns.tolist()], expected, rel=1e-9, abs_tol=1e-15)
+
+
+def test_time_bounded_run_then_resume(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from ctrflow.plans.common import raw_messages
+    from ctrflow.session import work_path
+    from ctrflow.streaming.replay import stage_end_of_input, stage_messages
+
+    raw = raw_messages(spark, small_dir)
+    delay_s = windowed_stream.lateness_bound_s(raw)
+    root = work_path(spark, "bounded-run")
+    source, checkpoint, sink = f"{root}/source", f"{root}/checkpoint", f"{root}/sink"
+    stage_messages(raw, source, 6)
+    stage_end_of_input(spark, source, raw.agg(F.max("ts")).scalar() + F.make_interval(days=F.lit(2)))
+    windowed_stream.run_for(spark, source, checkpoint, sink, f"{delay_s} seconds", seconds=4)
+    windowed_stream.run_windowed_stream(spark, source, checkpoint, sink, f"{delay_s} seconds")
+    expected = windowed.windowed_ctr(spark, small_dir).toPandas()
+    got = spark.read.parquet(sink).toPandas()
+    assert_same_rows(got[expected.columns.tolist()], expected)
