@@ -50,13 +50,24 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.repartition(*IDENTITY).distinct()
 
 
-def well_formed_events(raw: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+def well_formed_events(raw: DataFrame, columns: Sequence[str] = EVENT_COLUMNS,
+                       on_malformed: str = "drop") -> DataFrame:
     """Distinct well-formed messages with the requested event columns.
 
     Re-sent messages at other offsets are distinct messages and stay.
+    ``on_malformed="fail"`` makes the job fail on the first payload without
+    a user and an ad instead of leaving it out.
     """
     cols = list(dict.fromkeys([*IDENTITY, *columns]))
-    events = parsed(raw).where(F.col("reason").isNull()).select(*cols)
+    rows = parsed(raw)
+    if on_malformed == "fail":
+        rows = rows.withColumn("reason", F.when(
+            F.col("reason").isNotNull(),
+            F.raise_error(F.concat(F.lit("malformed payload ("), F.col("reason"), F.lit(") at "),
+                                   F.concat_ws("/", *[F.col(c).cast("string") for c in IDENTITY])))))
+    elif on_malformed != "drop":
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
+    events = rows.where(F.col("reason").isNull()).select(*cols)
     return distinct_messages(events).select(*columns)
 
 

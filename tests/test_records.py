@@ -49,3 +49,13 @@ def test_copies_count_once_and_resends_stay(spark):
     assert sorted(r.kafka_offset for r in events) == [1, 2]
     bad = malformed_messages(raw).collect()
     assert [(r.kafka_offset, r.reason, r.value) for r in bad] == [(3, "missing_ad", "u")]
+
+
+def test_fail_on_malformed(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    ok = well_formed_events(_raw(spark, [b"u,1"]), ["ad_id"], on_malformed="fail").collect()
+    assert [r.ad_id for r in ok] == ["1"]
+    with pytest.raises(PySparkException):
+        well_formed_events(_raw(spark, [b"u,1", b"u"]), ["ad_id"], on_malformed="fail").collect()

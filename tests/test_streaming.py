@@ -38,3 +38,22 @@ def test_time_bounded_run_then_resume(spark, small_dir):
     expected = windowed.windowed_ctr(spark, small_dir).toPandas()
     got = spark.read.parquet(sink).toPandas()
     assert_same_rows(got[expected.columns.tolist()], expected)
+
+
+def test_report_stream_lines(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from ctrflow.plans.common import raw_messages
+    from ctrflow.session import work_path
+    from ctrflow.streaming.replay import stage_end_of_input, stage_messages
+
+    raw = raw_messages(spark, small_dir)
+    delay_s = windowed_stream.lateness_bound_s(raw)
+    root = work_path(spark, "report-stream")
+    stage_messages(raw, f"{root}/source", 4)
+    stage_end_of_input(spark, f"{root}/source", raw.agg(F.max("ts")).scalar() + F.make_interval(days=F.lit(2)))
+    windowed_stream.run_report_stream(spark, f"{root}/source", f"{root}/checkpoint", f"{root}/sink",
+                                      f"{delay_s} seconds")
+    lines = sorted(r.value for r in spark.read.text(f"{root}/sink").collect())
+    expected = sorted(r.line for r in windowed.windowed_ctr_report(spark, small_dir).collect())
+    assert lines == expected
