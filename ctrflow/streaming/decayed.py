@@ -168,6 +168,25 @@ def decayed_stream_frame(messages: DataFrame, alpha: float = ALPHA, bloom: bool
         DecayedAverages(alpha), SERIES_SCHEMA, "Append", "None")
 
 
+def start_decayed_stream(messages: DataFrame, checkpoint: str, sink: str, alpha: float = ALPHA,
+                         bloom: bool = False, trigger: dict | None = None,
+                         partitions: int | None = None):
+    """Start the decayed CTR on any message stream (Kafka or file replay).
+
+    Outcomes are appended to a parquet table at ``sink``; returns the
+    running query. Arrival order within a micro-batch comes from the
+    message columns, across micro-batches from the source.
+    """
+    spark = messages.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    portable_processors()
+    frame = decayed_stream_frame(messages, alpha, bloom)
+    with state_partitions(spark, partitions):
+        return (frame.writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "1 second"})).start(sink))
+
+
 def run_decayed_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
                        alpha: float = ALPHA, bloom: bool = False, partitions: int | None = None) -> None:
     """Process every file now in ``source`` and stop; state stays in ``checkpoint``.
