@@ -189,18 +189,9 @@ def start_decayed_stream(messages: DataFrame, checkpoint: str, sink: str, alpha:
 
 def run_decayed_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
                        alpha: float = ALPHA, bloom: bool = False, partitions: int | None = None) -> None:
-    """Process every file now in ``source`` and stop; state stays in ``checkpoint``.
-
-    Keyed state processors need the RocksDB state store, so it is selected
-    here for sessions that were not built with it.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    portable_processors()
-    frame = decayed_stream_frame(stream_topic_files(spark, source), alpha, bloom)
-    with state_partitions(spark, partitions):
-        query = (frame.writeStream.format("parquet").outputMode("append")
-                 .option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start(sink))
+    """Process every file now in ``source`` and stop; state stays in ``checkpoint``."""
+    query = start_decayed_stream(stream_topic_files(spark, source), checkpoint, sink, alpha, bloom,
+                                 {"availableNow": True}, partitions)
     query.awaitTermination()
 
 
