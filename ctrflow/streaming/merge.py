@@ -19,7 +19,7 @@ from ctrflow.operators.messages import EVENT_COLUMNS, well_formed_events
 from ctrflow.operators.windows import window_sums, with_indicators
 from ctrflow.functions.rates import click_rate
 from ctrflow.plans.common import raw_messages
-from ctrflow.session import work_path
+from ctrflow.session import path_exists, work_path
 from ctrflow.sources.topics import IDENTITY
 
 
@@ -27,12 +27,6 @@ def _one_hour():
     return F.expr("INTERVAL 1 HOUR")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def arrival_hours(raw: DataFrame) -> list:
     """The whole hours of append time present in the input, in order.
 
@@ -55,7 +49,7 @@ def merge_new_messages(spark: SparkSession, target: str, batch: DataFrame, hours
     the arrival hours it covers, used to prune the lookup. Returns the rows
     that were new.
     """
-    if _exists(spark, target):
+    if path_exists(spark, target):
         known = (spark.read.parquet(target)
                  .where(F.col("arrival_hour").isin([F.lit(h) for h in hours]))
                  .select(*IDENTITY))
@@ -123,7 +117,7 @@ def _upsert_counts(spark: SparkSession, results: str, delta: DataFrame) -> None:
     staged_path = work_path(spark, "windowed-merge-delta")
     delta.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    if _exists(spark, results):
+    if path_exists(spark, results):
         touched = staged.select("part_hour").distinct()
         current = spark.read.parquet(results).join(F.broadcast(touched), "part_hour", "left_semi")
         merged = (current.unionByName(staged).groupBy(*keys)
