@@ -22,14 +22,17 @@ SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(He
 def test_window_sums_equal_enumeration(spark, times, size, slide):
     if slide > size:
         size, slide = slide, size
+    base = int(T0.timestamp())
     rows = [(T0 + datetime.timedelta(seconds=t, microseconds=7), "a") for t in times]
     df = spark.createDataFrame(rows, "ts timestamp, ad_id string").withColumn("n", F.lit(1))
-    got = {(int(r.window_start.replace(tzinfo=datetime.timezone.utc).timestamp()) - int(T0.timestamp())): r.n
+    got = {int(r.window_start.replace(tzinfo=datetime.timezone.utc).timestamp()): r.n
            for r in window_sums(df, "ts", size, slide, ["ad_id"], ["n"]).collect()}
+    # Windows start at multiples of the slide since the epoch.
     expected = {}
     for t in times:
-        start = (t // slide) * slide
-        while start > t - size:
+        at = base + t
+        start = (at // slide) * slide
+        while start > at - size:
             expected[start] = expected.get(start, 0) + 1
             start -= slide
     assert got == expected
