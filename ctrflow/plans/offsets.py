@@ -22,7 +22,7 @@ from ctrflow.sources.topics import (CLICK_TOPIC, IDENTITY, IMPRESSION_TOPIC, OFF
 
 PARTITION_KEYS = ["topic", "kafka_partition"]
 GROUP_PARTITION_KEYS = ["consumer_group", "topic", "kafka_partition"]
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def distinct_commits(spark: SparkSession, folder: str) -> DataFrame:
