@@ -71,6 +71,28 @@ def unique_click_ctr(spark: SparkSession, folder: str, max_delay_s: int = MAX_DE
             .withColumn("ctr", click_rate(F.col("clicked_impressions"), F.col("impressions"))))
 
 
+def wilson_bounds(successes, trials, z: float = 1.959963984540054):
+    """Wilson score interval of a proportion: ``(low, high)`` columns."""
+    n = trials.cast("double")
+    p = successes.cast("double") / n
+    z2 = z * z
+    centre = (p + F.lit(z2) / (2 * n)) / (1 + F.lit(z2) / n)
+    spread = (F.lit(z) / (1 + F.lit(z2) / n)) * F.sqrt(p * (1 - p) / n + F.lit(z2) / (4 * n * n))
+    return centre - spread, centre + spread
+
+
+def unique_click_ctr_interval(spark: SparkSession, folder: str, max_delay_s: int = MAX_DELAY_S) -> DataFrame:
+    """Per ad share of clicked impressions with its Wilson 95 % interval.
+
+    The interval narrows with traffic, so ads with few impressions can be
+    compared with busy ones without over-reading a lucky rate.
+    """
+    shares = unique_click_ctr(spark, folder, max_delay_s)
+    low, high = wilson_bounds(F.col("clicked_impressions"), F.col("impressions"))
+    return shares.select("ad_id", "impressions", "clicked_impressions", "ctr",
+                         low.alias("ctr_low"), high.alias("ctr_high"))
+
+
 def click_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per whole second of delay since the latest matching impression."""
     clicks = click_delays(events(spark, folder, MATCH_EVENT_COLUMNS))
@@ -251,6 +273,18 @@ SELECT i.ad_id, count(*) AS impressions,
 FROM events i WHERE i.kind = 'impression' GROUP BY i.ad_id
 """
 
+UNIQUE_CLICK_CTR_INTERVAL_SQL = "WITH shares AS (" + UNIQUE_CLICK_CTR_SQL.strip() + """
+)
+SELECT ad_id, impressions, clicked_impressions, ctr,
+       (ctr + 1.959963984540054 ^ 2 / (2 * impressions)) / (1 + 1.959963984540054 ^ 2 / impressions)
+         - 1.959963984540054 / (1 + 1.959963984540054 ^ 2 / impressions)
+           * sqrt(ctr * (1 - ctr) / impressions + 1.959963984540054 ^ 2 / (4 * impressions * impressions)) AS ctr_low,
+       (ctr + 1.959963984540054 ^ 2 / (2 * impressions)) / (1 + 1.959963984540054 ^ 2 / impressions)
+         + 1.959963984540054 / (1 + 1.959963984540054 ^ 2 / impressions)
+           * sqrt(ctr * (1 - ctr) / impressions + 1.959963984540054 ^ 2 / (4 * impressions * impressions)) AS ctr_high
+FROM shares
+"""
+
 CLICK_BEFORE_IMPRESSION_SQL = MESSAGES_AND_EVENTS_SQL + """
 , first_imp AS (
   SELECT user_id, ad_id, min((logged_at, topic, kafka_partition, kafka_offset)) AS f
