@@ -185,6 +185,24 @@ def bloom_false_positives(spark: SparkSession, folder: str) -> DataFrame:
                                      (F.col("events") - F.col("exact_seen")).cast("double"))))
 
 
+def bloom_sharded_false_positives(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
+    """Per shard of the sharded Bloom flag: events, exact and Bloom seen counts, false positives.
+
+    Shows how evenly users spread over shards and which shard's filter
+    fills first, for choosing the number of shards for a target error.
+    """
+    ev = events(spark, folder, [*IDENTITY, "logged_at", "user_id"])
+    rows = event_rows(spark, folder, [*IDENTITY, "logged_at", "user_id"])
+    both = bloom_flags(seen_flags(ev, candidates=rows), shards=shards, candidates=rows)
+    fp = F.count_if(F.col("flagged") & ~F.col("seen"))
+    return (both.groupBy("shard")
+            .agg(F.count("*").alias("events"), F.count_if("seen").alias("exact_seen"),
+                 F.count_if("flagged").alias("bloom_seen"), fp.alias("false_positives"))
+            .withColumn("false_positive_rate",
+                        F.try_divide(F.col("false_positives").cast("double"),
+                                     (F.col("events") - F.col("exact_seen")).cast("double"))))
+
+
 def hour_bounds(first: DataFrame, last: DataFrame):
     """The hour after ``first`` and the first whole hour at or after ``last``.
 

@@ -55,6 +55,26 @@ def test_sharded_flags_match_per_shard_filters(spark, small_dir):
     assert one == plain
 
 
+def test_sharded_false_positives_per_shard(spark, small_dir):
+    rows = _rows(spark, small_dir)
+    filters, seen_users, counts = {}, set(), {}
+    for r in rows:
+        h1, pos = _positions(r.user_id)
+        shard = h1 % 16
+        f = filters.setdefault(shard, set())
+        flagged, seen = all(p in f for p in pos), r.user_id in seen_users
+        f.update(pos)
+        seen_users.add(r.user_id)
+        c = counts.setdefault(shard, [0, 0, 0, 0])
+        c[0] += 1
+        c[1] += seen
+        c[2] += flagged
+        c[3] += flagged and not seen
+    got = {r.shard: [r.events, r.exact_seen, r.bloom_seen, r.false_positives]
+           for r in matching.bloom_sharded_false_positives(spark, small_dir).collect()}
+    assert got == counts
+
+
 def test_saturation_counts_bits_before_each_hour(spark, small_dir):
     rows = _rows(spark, small_dir)
     got = matching.bloom_saturation_by_hour(spark, small_dir).orderBy("hour_end").collect()
