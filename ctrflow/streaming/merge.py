@@ -10,6 +10,7 @@ changes nothing.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,42 +90,70 @@ def windowed_ctr_merge(spark: SparkSession, folder: str, size_s: int = 60,
                        slide_s: int = 5) -> DataFrame:
     """Keep a windowed CTR table current by merging hourly batches of arrivals.
 
-    Per batch: messages not seen before are recorded, their window counts
-    are added to the rows of the windows they touch, and only the touched
-    partitions (hours of window start) of the result table are rewritten.
-    Late messages update windows written by earlier batches.
+    Per batch: messages not seen before are appended to a table of seen
+    messages partitioned by hour of event time; then every result partition
+    (hour of window start) that the batch's event times touch is rebuilt
+    from that table and overwritten. Late messages thus update windows
+    written by earlier batches, and rerunning any batch, also after a crash
+    between its two writes, leaves the same table.
     """
     raw = raw_messages(spark, folder)
     hours = arrival_hours(raw)
     seen_table = work_path(spark, "windowed-merge-seen")
     results = work_path(spark, "windowed-merge-results")
     for hour in hours:
-        batch = (well_formed_events(hour_batch(raw, hour, hour), [*IDENTITY, "ts", "logged_at", "ad_id", "kind"])
-                 .withColumn("arrival_hour", F.date_trunc("hour", "logged_at")))
-        new = merge_new_messages(spark, seen_table, batch, [hour])
-        delta = window_sums(with_indicators(new), "ts", size_s, slide_s, ["ad_id"], ["impressions", "clicks"]) \
-            .withColumn("part_hour", F.date_trunc("hour", "window_start"))
-        _upsert_counts(spark, results, delta)
+        merge_window_batch(spark, hour_batch(raw, hour, hour), seen_table, results, size_s, slide_s)
     table = spark.read.parquet(results)
     return (table.where(F.col("impressions") > 0)
             .select("window_start", "window_end", "ad_id", "impressions", "clicks",
                     click_rate(F.col("clicks"), F.col("impressions")).alias("ctr")))
 
 
-def _upsert_counts(spark: SparkSession, results: str, delta: DataFrame) -> None:
-    """Add ``delta`` counts into the touched hour partitions of ``results``."""
-    keys = ["part_hour", "window_start", "window_end", "ad_id"]
-    staged_path = work_path(spark, "windowed-merge-delta")
-    delta.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    if path_exists(spark, results):
-        touched = staged.select("part_hour").distinct()
-        current = spark.read.parquet(results).join(F.broadcast(touched), "part_hour", "left_semi")
-        merged = (current.unionByName(staged).groupBy(*keys)
-                  .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")))
-    else:
-        merged = staged
+def merge_window_batch(spark: SparkSession, batch_raw: DataFrame, seen_table: str, results: str,
+                       size_s: int = 60, slide_s: int = 5) -> None:
+    """Merge one batch of raw messages into the seen table and the window counts."""
+    batch = (well_formed_events(batch_raw, [*IDENTITY, "ts", "ad_id", "kind"])
+             .where(F.col("ts").isNotNull())
+             .withColumn("ts_hour", F.date_trunc("hour", "ts")))
+    path = work_path(spark, "windowed-merge-batch")
+    batch.write.parquet(path)
+    staged = spark.read.parquet(path)
+    # Event-time hours in the batch: one row per hour of the time span.
+    ts_hours = [r.ts_hour for r in staged.select("ts_hour").distinct().collect()]
+    if not ts_hours:
+        return
+    _append_unseen(spark, seen_table, staged, ts_hours)
+    # A window starting in hour P holds event times in [P, P + 1 h + size),
+    # so an event in hour H touches windows starting in H and the hour before.
+    touched = sorted({h for t in ts_hours for h in (t, t - _timedelta_hours(1))})
+    sources = sorted({h for t in touched for h in (t, t + _timedelta_hours(1))})
+    seen = spark.read.parquet(seen_table).where(F.col("ts_hour").isin([F.lit(h) for h in sources]))
+    counts = (window_sums(with_indicators(seen), "ts", size_s, slide_s, ["ad_id"], ["impressions", "clicks"])
+              .withColumn("part_hour", F.date_trunc("hour", "window_start"))
+              .where(F.col("part_hour").isin([F.lit(h) for h in touched])))
     out_path = work_path(spark, "windowed-merge-out")
-    merged.write.parquet(out_path)
+    counts.write.parquet(out_path)
     (spark.read.parquet(out_path).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("part_hour").parquet(results))
+
+
+def _timedelta_hours(n: int) -> datetime.timedelta:
+    return datetime.timedelta(hours=n)
+
+
+def _append_unseen(spark: SparkSession, seen_table: str, staged: DataFrame, ts_hours: Sequence) -> None:
+    """Append staged messages whose identity is not in the seen table yet.
+
+    Copies of a message share its event time, so only the batch's own
+    event-time partitions need to be looked up.
+    """
+    if path_exists(spark, seen_table):
+        known = (spark.read.parquet(seen_table)
+                 .where(F.col("ts_hour").isin([F.lit(h) for h in ts_hours]))
+                 .select(*IDENTITY))
+        new = staged.join(known, IDENTITY, "left_anti")
+    else:
+        new = staged
+    out = work_path(spark, "windowed-merge-new")
+    new.write.parquet(out)
+    spark.read.parquet(out).write.mode("append").partitionBy("ts_hour").parquet(seen_table)

@@ -30,3 +30,18 @@ def test_repeated_batch_inserts_nothing(spark, small_dir):
     again = merge.merge_new_messages(spark, target, batch, hours[:2]).count()
     assert first > 0 and again == 0
     assert spark.read.parquet(target).count() == first
+
+
+def test_windowed_merge_batches_are_rerunnable(spark, small_dir):
+    raw = raw_messages(spark, small_dir)
+    hours = merge.arrival_hours(raw)
+    seen, results = work_path(spark, "merge-seen"), work_path(spark, "merge-results")
+    for k, hour in enumerate(hours):
+        merge.merge_window_batch(spark, merge.hour_batch(raw, hour, hour), seen, results)
+        if k % 5 == 0:
+            merge.merge_window_batch(spark, merge.hour_batch(raw, hour, hour), seen, results)
+    from pyspark.sql import functions as F
+    got = (spark.read.parquet(results).where(F.col("impressions") > 0)
+           .select("window_start", "ad_id", "impressions", "clicks").toPandas())
+    expected = windowed.windowed_ctr(spark, small_dir).select("window_start", "ad_id", "impressions", "clicks").toPandas()
+    assert_same_rows(got, expected)
