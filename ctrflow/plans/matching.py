@@ -175,7 +175,8 @@ def bloom_sharded_seen_flag(spark: SparkSession, folder: str, shards: int = 16)
 def bloom_false_positives(spark: SparkSession, folder: str) -> DataFrame:
     """Per kind, events the Bloom test flags although the user had no earlier event."""
     ev = events(spark, folder, [*IDENTITY, "logged_at", "user_id", "kind"])
-    both = bloom_flags(seen_flags(ev))
+    rows = event_rows(spark, folder, [*IDENTITY, "logged_at", "user_id"])
+    both = bloom_flags(seen_flags(ev, candidates=rows), candidates=rows)
     fp = F.count_if(F.col("flagged") & ~F.col("seen"))
     return (both.groupBy("kind")
             .agg(F.count("*").alias("events"), F.count_if("seen").alias("exact_seen"),
