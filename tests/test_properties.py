@@ -50,3 +50,25 @@ def test_ewma_equals_loop(spark, xs, alpha):
         i = alpha * (1 - x) + (1 - alpha) * i
         assert math.isclose(r.click_ma, c, rel_tol=1e-9, abs_tol=1e-300)
         assert math.isclose(r.impression_ma, i, rel_tol=1e-9, abs_tol=1e-300)
+
+
+@SETTINGS
+@given(events=st.lists(st.tuples(st.sampled_from(["u1", "u2", "robot"]), st.integers(0, 4 * 3600)),
+                       min_size=1, max_size=40),
+       ttl=st.sampled_from([60, 600, 3600]))
+def test_ttl_seen_rule_equals_loop(spark, events, ttl):
+    from ctrflow.operators.matching import seen_within_flags
+
+    rows = [("impressions", 0, k, T0, T0 + datetime.timedelta(seconds=t), user, "1", "impression")
+            for k, (user, t) in enumerate(events)]
+    schema = ("topic string, kafka_partition int, kafka_offset bigint, ts timestamp, "
+              "logged_at timestamp, user_id string, ad_id string, kind string")
+    df = spark.createDataFrame(rows, schema)
+    got = {r.kafka_offset: r.seen for r in seen_within_flags(df, ttl).collect()}
+    ordered = sorted(rows, key=lambda r: (r[4], r[0], r[1], r[2]))
+    expected, last_at = {}, {}
+    for r in ordered:
+        prev = last_at.get(r[5])
+        expected[r[2]] = prev is not None and prev >= r[4] - datetime.timedelta(seconds=ttl)
+        last_at[r[5]] = r[4]
+    assert got == expected
