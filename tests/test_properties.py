@@ -72,3 +72,28 @@ def test_ttl_seen_rule_equals_loop(spark, events, ttl):
         expected[r[2]] = prev is not None and prev >= r[4] - datetime.timedelta(seconds=ttl)
         last_at[r[5]] = r[4]
     assert got == expected
+
+
+@SETTINGS
+@given(imps=st.lists(st.one_of(st.none(), st.integers(0, 120)), min_size=0, max_size=15),
+       clicks=st.lists(st.one_of(st.none(), st.integers(0, 120)), min_size=1, max_size=15),
+       gap=st.sampled_from([1, 7, 20]))
+def test_interval_rules_equal_brute_force(spark, imps, clicks, gap):
+    from ctrflow.operators.matching import clicked_impressions, interval_clicks
+
+    def at(t):
+        return None if t is None else T0 + datetime.timedelta(seconds=t)
+
+    rows = ([("impressions", 0, k, at(t), T0, "u", "1", "impression") for k, t in enumerate(imps)]
+            + [("clicks", 0, k, at(t), T0, "u", "1", "click") for k, t in enumerate(clicks)])
+    schema = ("topic string, kafka_partition int, kafka_offset bigint, ts timestamp, "
+              "logged_at timestamp, user_id string, ad_id string, kind string")
+    df = spark.createDataFrame(rows, schema)
+    got_clicks = {r.kafka_offset: r.matched for r in interval_clicks(df, gap).collect()}
+    want_clicks = {k: c is not None and any(i is not None and i <= c <= i + gap for i in imps)
+                   for k, c in enumerate(clicks)}
+    assert got_clicks == want_clicks
+    got_imps = {r.kafka_offset: r.clicked for r in clicked_impressions(df, gap).collect()}
+    want_imps = {k: i is not None and any(c is not None and i <= c <= i + gap for c in clicks)
+                 for k, i in enumerate(imps)}
+    assert got_imps == want_imps
