@@ -97,3 +97,29 @@ def test_interval_rules_equal_brute_force(spark, imps, clicks, gap):
     want_imps = {k: i is not None and any(c is not None and i <= c <= i + gap for c in clicks)
                  for k, i in enumerate(imps)}
     assert got_imps == want_imps
+
+
+@SETTINGS
+@given(users=st.lists(st.sampled_from([f"user-{k}" for k in range(30)]), min_size=1, max_size=60),
+       shards=st.sampled_from([None, 3]))
+def test_bloom_flags_equal_sequential_filter_when_crowded(spark, users, shards):
+    import hashlib
+
+    from ctrflow.operators.matching import bloom_flags
+
+    bits, hashes = 64, 3
+    rows = [("clicks", 0, k, T0, T0 + datetime.timedelta(seconds=k // 3), u, "1", "click")
+            for k, u in enumerate(users)]
+    schema = ("topic string, kafka_partition int, kafka_offset bigint, ts timestamp, "
+              "logged_at timestamp, user_id string, ad_id string, kind string")
+    df = spark.createDataFrame(rows, schema)
+    got = {r.kafka_offset: r.flagged for r in bloom_flags(df, bits, hashes, shards=shards).collect()}
+    filters, expected = {}, {}
+    for _, _, k, _, _, u, _, _ in sorted(rows, key=lambda r: (r[4], r[0], r[1], r[2])):
+        d = hashlib.md5(u.encode("utf-8")).digest()
+        h1, h2 = int.from_bytes(d[0:4], "big"), int.from_bytes(d[4:8], "big")
+        pos = {(h1 + j * h2) % bits for j in range(hashes)}
+        f = filters.setdefault(h1 % shards if shards else 0, set())
+        expected[k] = pos <= f
+        f |= pos
+    assert got == expected
