@@ -154,12 +154,13 @@ def decode(found: np.ndarray, model: LanguageCodes) -> np.ndarray:
 
 
 def identify_languages(docs: DataFrame, model: LanguageCodes, unsure: float = 0.6,
-                       keep: list[str] | None = None) -> DataFrame:
+                       keep: list[str] | None = None, prefix: str = "") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``ambiguous``.
 
     The prediction depends on the whole text alone. A text that is null or
     has no letter is ``und`` with score 0. ``ambiguous`` marks scores under
-    ``unsure``.
+    ``unsure``. ``prefix`` goes before the three new names; a column of
+    ``docs`` with such a name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -179,7 +180,8 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, unsure: float = 0.
                    pa.array(score, pa.float64()), pa.array(score < unsure, pa.bool_())]
 
     text = F.coalesce(F.col("text"), F.lit(""))
-    return add_columns(docs, [text, text.rlike(r"\p{L}")], PREDICTION, make, keep)
+    return add_columns(docs, [text, text.rlike(r"\p{L}")],
+                       StructType([StructField(prefix + f.name, f.dataType) for f in PREDICTION]), make, keep)
 
 
 def predict_document_languages(spark: SparkSession, folder: str) -> DataFrame:
