@@ -162,10 +162,10 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, unsure: float = 0.
     ``unsure``. ``prefix`` goes before the three new names; a column of
     ``docs`` with such a name is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
-        known = shared.value
+        known = LanguageCodes(**shared.value)
         for batch in batches:
             data, bounds = byte_column(batch.column(0))
             lettered = np.array(batch.column(1).to_pylist(), bool)

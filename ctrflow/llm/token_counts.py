@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrflow.llm.text import read_table
-from ctrflow.llm.tokens import Encoder, tokenizer_file, version
+from ctrflow.llm.tokens import tokenizer_file, version, worker_encoder
 from ctrflow.session import path_exists, work_path
 
 CACHE = "content binary, tokenizer string, n_tokens long"
@@ -40,10 +40,10 @@ def count_tokens(docs: DataFrame, tokenizer: tuple[str, bytes], cache: str, limi
     missing = keyed.select("content", "text")
     if path_exists(spark, cache):
         missing = missing.join(counts(), "content", "left_anti")
-    shared = spark.sparkContext.broadcast(tokenizer)
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in batches:
             for first in range(0, batch.num_rows, GROUP):
                 part = batch.slice(first, GROUP)

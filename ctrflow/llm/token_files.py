@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ctrflow.llm.text import read_table
-from ctrflow.llm.tokens import Encoder, tokenizer_file
+from ctrflow.llm.tokens import tokenizer_file, worker_encoder
 from ctrflow.session import work_path
 
 STRIDE = 2048
@@ -123,11 +123,11 @@ def write_token_files(docs: DataFrame, tokenizer: tuple[str, bytes], path: str,
     closed at the first text that takes it to ``shard_tokens``. ``bits`` is
     the width of the ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     kind = np.uint16 if bits <= 16 else np.uint32
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
+        encoder = worker_encoder(shared.value)
         closing = np.array([end], "<u4").tobytes()
         part, shard, ids, names, lengths = TaskContext.get().partitionId(), 0, [], [], []
 

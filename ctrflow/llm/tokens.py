@@ -5,10 +5,16 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
 
+# Runs of Latin letters, ASCII digits or ASCII marks, with a space before or
+# not, and line breaks. The apostrophe is left out, as it can start a unit.
+UNITS = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+| ?[0-9]+| ?[!-&(-/:-@\[-`{-~]+|\n")
+
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> tuple[str, bytes]:
     """A vocabulary file's name and content; ``folder`` defaults to the setting TOKENIZER_DIR."""
@@ -21,6 +27,35 @@ def version(name: str, content: bytes) -> str:
     return hashlib.sha256(os.path.splitext(name)[1].encode() + b"\0" + content).hexdigest()
 
 
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if visible, else one from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+    return {b: chr(256 + hidden.index(b)) if b in hidden else chr(b) for b in range(256)}
+
+
+def worker_encoder(shared: dict) -> Encoder:
+    """The encoder of this Python worker, made on first use.
+
+    ``shared`` is the value of a broadcast dictionary with the vocabulary file
+    under ``tokenizer``. A worker keeps that value, and so the pieces that
+    its encoder knows, from one task to the next.
+    """
+    if "encoder" not in shared:
+        shared["encoder"] = Encoder(*shared["tokenizer"])
+    return shared["encoder"]
+
+
+class Pieces(dict):
+    """Each piece's ids, encoded when first asked for."""
+
+    def __init__(self, encoder: Encoder) -> None:
+        self.encoder = encoder
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.encoder.piece(piece)
+        return ids
+
+
 class Encoder:
     """Encodes texts with the library that the file belongs to, adding no special tokens.
 
@@ -29,8 +64,8 @@ class Encoder:
     goes through the library once; at most ``remembered`` pieces are kept.
     """
 
-    def __init__(self, name: str, content: bytes, remembered: int = 500_000) -> None:
-        self.known: dict[str, bytes] = {}
+    def __init__(self, name: str, content: bytes, remembered: int = 900_000) -> None:
+        self.known = Pieces(self)
         self.remembered = remembered
         self.cuts = False
         if name.endswith(".model"):
@@ -45,9 +80,11 @@ class Encoder:
         self.library.no_padding()
         plan = json.loads(content)
         steps = plan.get("pre_tokenizer") or {}
+        self.letters = byte_letters()
         self.special = [t["content"] for t in plan.get("added_tokens", [])]
         self.cuts = (steps.get("type") == "ByteLevel" and steps.get("use_regex", True)
                      and not steps.get("add_prefix_space") and plan.get("normalizer") is None)
+        self.units: dict[str, bytes] = {}
 
     def whole(self, texts: Sequence[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers, straight from the library."""
@@ -73,13 +110,27 @@ class Encoder:
             return joined
         return pieces
 
+    def unit(self, unit: str) -> bytes:
+        """The ids of a run that the vocabulary's model takes as a unit of its own."""
+        ids = self.units.get(unit)
+        if ids is None:
+            spelled = unit.encode().decode("latin-1").translate(self.letters)
+            ids = self.units[unit] = array("I", [t.id for t in self.library.model.tokenize(spelled)]).tobytes()
+        return ids
+
+    def piece(self, piece: str) -> bytes:
+        """A piece's ids, unit by unit where its units are plain to see."""
+        units = UNITS.findall(piece)
+        if "\n\n" in piece or "".join(units) != piece:
+            return self.whole([piece])[0]
+        return b"".join(map(self.unit, units))
+
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.remembered:
             self.known.clear()
+            self.units.clear()
         parts = [self.split(text) for text in texts]
         whole = iter(self.whole([t for t, p in zip(texts, parts) if p is None]))
-        new = list(set().union(*(p for p in parts if p is not None)) - self.known.keys())
-        self.known.update(zip(new, self.whole(new)))
         look = self.known.__getitem__
         return [next(whole) if p is None else b"".join(map(look, p)) for p in parts]

@@ -221,10 +221,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, limit: float = 0.3,
     Each mark counts once a text. A null or empty text gets the score of a
     text without marks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
-        known = shared.value
+        known = ToxicityModel(**shared.value)
         weights = np.zeros(1 << TABLE_BITS, np.float32)
         weights[known.marks] = known.weights
         for batch in batches:
