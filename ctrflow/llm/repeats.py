@@ -10,8 +10,11 @@ a digit is dropped:
    The anchor's hash is the first digit.
 2. The hash of all those windows' bytes together is the second digit. Rows
    that agree in it repeat each other throughout.
-3. Only where rows agree in the first digit and not in the second, the
-   windows themselves are hashed and compared one by one.
+3. Only where rows agree in the first digit and not in the second, windows
+   are taken in blocks of eight around the anchor. What a block's windows
+   have in common is its first digit, the few bytes on either side its second.
+4. Where blocks agree in the first digit alone, those bytes tell single
+   windows apart.
 
 Hashes have 64 bits, so two different stretches among ten million pass for
 equal with a chance of about one in a million.
@@ -32,12 +35,25 @@ from ctrflow.llm.text import add_columns, byte_column, read_table
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(7).integers(1, 1 << 62, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 STEP = 1 << 21
+BLOCK = 8
 CROWD = 64
-FIELDS = ("spot", "digit", "next", "text", "start", "stop", "state")
-ROWS = "spot long, digit long, next long, text long, start int, stop int, state byte"
-FOUND = "text long, start int, stop int, open boolean"
-# A row's state: still alone, known to repeat, or settled and only passing through.
-ALONE, REPEATS, SETTLED = 0, 1, 2
+# ``place`` packs a range of windows: its start, its length less one, and its
+# anchor's distance from the start.
+FIELDS = ("spot", "digit", "left", "right", "text", "place", "state")
+ROWS = "spot long, digit long, left long, right long, text long, place long, state byte"
+# A row's state: still alone, known to repeat, or settled and only passing
+# through. CROWDED is added where many rows share the first digit.
+ALONE, REPEATS, SETTLED, CROWDED = 0, 1, 2, 4
+FOUND = "digit long, left long, right long, text long, place long, repeats boolean, open boolean"
+
+
+def pack_place(start: np.ndarray, stop: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    return start << 32 | stop - start << 16 | anchor - start
+
+
+def unpack_place(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    start = place >> 32
+    return start, start + (place >> 16 & 0xFFFF), start + (place & 0xFFFF)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -73,7 +89,7 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchor_rows(data: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(first digit, second digit, first window, last window) per anchor of a text."""
+    """(digit, left, right, place) per anchor of a text."""
     gram = max(1, size // 4)
     for begin in range(0, len(data) - size + 1, STEP):
         part = data[begin:begin + STEP + size - 1]
@@ -85,128 +101,181 @@ def anchor_rows(data: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]
         last = np.append(first[1:], len(anchor)) - 1
         anchor = anchor[first]
         second = mixed(known.hash(first, last + size) + (anchor - first).astype(np.uint64))
-        yield known.hash(anchor, anchor + gram), second, first + begin, last + begin
-
-
-def window_rows(data: np.ndarray, size: int, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """(hash, 0, place, place) per window that starts within one of the given ranges."""
-    widths = stops - starts + 1
-    places = np.unique(np.arange(widths.sum()) + np.repeat(starts - np.cumsum(widths) + widths, widths))
-    for begin in range(0, len(data) - size + 1, STEP):
-        here = places[(places >= begin) & (places < begin + STEP)]
-        if len(here):
-            found = Stretches(data[begin:begin + STEP + size - 1]).hash(here - begin, here - begin + size)
-            yield found, np.zeros(len(here), np.uint64), here, here
-
-
-def packed(rows: list[tuple[np.ndarray, ...]], texts: list[int]) -> pa.RecordBatch:
+        yield (known.hash(anchor, anchor + gram), second, np.zeros(len(first), np.uint64),
+               pack_place(first + begin, last + begin, anchor + begin))
+
+
+def bytes_from(data: np.ndarray, first: np.ndarray, step: int) -> np.ndarray:
+    """The ``BLOCK`` - 1 bytes from ``first`` on in steps of 1 or -1, the nearest lowest, and on top how many there are."""
+    packed_, there = np.zeros(len(first), np.uint64), np.zeros(len(first), np.uint64)
+    for nth in range(BLOCK - 1):
+        at = first + step * nth
+        inside = (at >= 0) & (at < len(data))
+        packed_ |= np.where(inside, data[np.clip(at, 0, len(data) - 1)], 0).astype(np.uint64) << np.uint64(8 * nth)
+        there += inside
+    return packed_ | there << np.uint64(56)
+
+
+def block_rows(data: np.ndarray, size: int, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(digit, left, right, place) per block of windows around the anchors of open ranges."""
+    start, stop, anchor = unpack_place(places)
+    low, high = (anchor - stop) // BLOCK, (anchor - start) // BLOCK
+    widths = high - low + 1
+    number = np.arange(widths.sum()) + np.repeat(low - np.cumsum(widths) + widths, widths)
+    last = np.unique(np.repeat(anchor, widths) - BLOCK * number)
+    for begin in range(0, len(data), STEP):
+        here = last[(last >= begin) & (last < begin + STEP)]
+        if not len(here):
+            continue
+        shift = max(0, begin - BLOCK)
+        known = Stretches(data[shift:begin + STEP + size])
+        inner = known.hash(here - shift, here - shift + size - BLOCK + 1)
+        first, end = np.maximum(here - BLOCK + 1, 0), np.minimum(here, len(data) - size)
+        yield (inner, bytes_from(data, here - 1, -1), bytes_from(data, here - BLOCK + 1 + size, 1),
+               pack_place(first, end, here))
+
+
+def single_windows(digit: np.ndarray, left: np.ndarray, right: np.ndarray, text: np.ndarray,
+                   place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(digit, left, right, text, place) per window of open blocks, told apart by its bytes beside the common part."""
+    start, stop, last = unpack_place(place)
+    widths = stop - start + 1
+    at = np.arange(widths.sum()) + np.repeat(start - np.cumsum(widths) + widths, widths)
+    digit, left, right, text, last = (np.repeat(x, widths) for x in (digit, left, right, text, last))
+    before = (last - at).astype(np.uint64)
+    bits = np.uint64(8)
+    own_left = left & ((np.uint64(1) << bits * before) - np.uint64(1))
+    own_right = right & ((np.uint64(1) << bits * (np.uint64(BLOCK - 1) - before)) - np.uint64(1))
+    window = mixed(mixed(mixed(digit + before) ^ own_left) + own_right)
+    none = np.zeros(len(at), np.uint64)
+    return window, none, none, text, pack_place(at, at, at)
+
+
+def packed(digit: np.ndarray, left: np.ndarray, right: np.ndarray, text: np.ndarray, place: np.ndarray,
+           done: np.ndarray | None = None) -> pa.RecordBatch:
     """One batch's rows, with what repeats within the batch settled on the spot.
 
     Of rows equal in both digits one goes on to be compared and the others are
-    settled. Where over ``CROWD`` rows share the first digit only, the further
-    ones are spread by both digits. So no digit sends many rows to one task.
+    settled, as are those in ``done``. Where over ``CROWD`` rows share the
+    first digit only, the further ones are spread by both digits. So no digit
+    sends many rows to one task.
     """
-    text = np.repeat(np.array(texts, np.int64), [len(r[0]) for r in rows])
-    digit, next_, start, stop = (np.concatenate(c) for c in zip(*rows)) if rows else [np.zeros(0, np.uint64)] * 4
-    order = np.lexsort((next_, digit))
-    digit, next_, start, stop, text = (x[order] for x in (digit, next_, start, stop, text))
-    new_digit = np.concatenate([[True], digit[1:] != digit[:-1]])[:len(digit)]
-    new_pair = new_digit | np.concatenate([[True], next_[1:] != next_[:-1]])[:len(digit)]
+    done = np.zeros(len(digit), bool) if done is None else done
+    own = mixed(text.view(np.uint64) + place.view(np.uint64))
+    digit = np.where(done, own, digit)
+    order = np.lexsort((right, left, digit))
+    digit, left, right, text, place, done, own = (x[order] for x in (digit, left, right, text, place, done, own))
+    new_digit, new_pair = np.ones(len(digit), bool), np.ones(len(digit), bool)
+    new_digit[1:] = digit[1:] != digit[:-1]
+    new_pair[1:] = new_digit[1:] | (left[1:] != left[:-1]) | (right[1:] != right[:-1])
     pair = np.cumsum(new_pair) - 1
-    many = np.bincount(pair, minlength=1)[pair] > 1 if len(pair) else np.zeros(0, bool)
-    state = np.where(many, np.where(new_pair, REPEATS, SETTLED), ALONE).astype(np.int8)
+    many = np.bincount(pair, minlength=1)[pair] > 1
+    state = np.where(many, np.where(new_pair, REPEATS, SETTLED), ALONE)
+    state[done] = SETTLED
     heads = np.flatnonzero(new_digit)
-    later = pair - np.repeat(pair[heads], np.diff(np.append(heads, len(digit)))) >= CROWD
-    spot = np.where(state == SETTLED, mixed(text.view(np.uint64) + start.astype(np.uint64)),
-                    np.where(later, mixed(digit ^ next_), digit))
-    # A crowded digit is known to be shared, which a row far from the others can't see.
-    state = np.where(later & (state != SETTLED), state + 4, state).astype(np.int8)
-    columns = [spot.view(np.int64), digit.view(np.int64), next_.view(np.int64), text,
-               start.astype(np.int32), stop.astype(np.int32), state]
+    later = (pair - np.repeat(pair[heads], np.diff(np.append(heads, len(digit)))) >= CROWD) & (state != SETTLED)
+    spot = np.where(state == SETTLED, own, np.where(later, mixed(digit ^ mixed(left + right)), digit))
+    columns = [spot.view(np.int64), digit.view(np.int64), left.view(np.int64), right.view(np.int64), text, place,
+               (state + CROWDED * later).astype(np.int8)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=list(FIELDS))
 
 
 def compare(rows: DataFrame) -> DataFrame:
-    """(text, start, stop, open): ranges of windows that repeat, and ``open`` ones still to be compared singly.
+    """The ranges of windows that repeat, and the ``open`` ones: equal to others in the first digit, not in the second.
 
     Rows come together by their first digit in sorted order, and each looks
     at its two neighbours alone, so no group is ever held.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.full(1, -1, np.int64)] * len(FIELDS)
-        held[-1] = np.full(1, -1, np.int64)
+        edge = [np.full(1, -1, np.int64)] * len(FIELDS)
 
         def judge(columns: list[np.ndarray]) -> pa.RecordBatch:
-            spot, digit, next_, text, start, stop, state = columns
-            crowded, own = state[1:-1] >= 4, state[1:-1] & 3
-            near = (spot[1:] == spot[:-1]) & (digit[1:] == digit[:-1]) & (state[1:] >= 0) & (state[:-1] >= 0) \
-                & ((state[1:] & 3) != SETTLED) & ((state[:-1] & 3) != SETTLED)
-            same = near & (next_[1:] == next_[:-1])
-            repeats = (own != ALONE) | same[1:] | same[:-1]
-            open_ = (own != SETTLED) & (crowded | (near & ~same)[1:] | (near & ~same)[:-1])
-            parts = []
-            for kept, flag in ((repeats, False), (open_, True)):
-                parts.append((text[1:-1][kept], start[1:-1][kept], stop[1:-1][kept], np.full(kept.sum(), flag)))
-            text, start, stop, flag = (np.concatenate(c) for c in zip(*parts))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(text), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), pa.array(flag)],
-                names=["text", "start", "stop", "open"])
-
+            spot, digit, left, right, text, place, state = columns
+            open_to = (state >= 0) & (state & 3 != SETTLED)
+            near = (spot[1:] == spot[:-1]) & (digit[1:] == digit[:-1]) & open_to[1:] & open_to[:-1]
+            same = near & (left[1:] == left[:-1]) & (right[1:] == right[:-1])
+            unlike = near & ~same
+            repeats = (state[1:-1] & 3 != ALONE) | same[1:] | same[:-1]
+            open_ = open_to[1:-1] & ((state[1:-1] >= CROWDED) | unlike[1:] | unlike[:-1])
+            kept = repeats | open_
+            made = [c[1:-1][kept] for c in (digit, left, right, text, place)] + [repeats[kept], open_[kept]]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in made],
+                                              names=["digit", "left", "right", "text", "place", "repeats", "open"])
+
+        held = edge
         for batch in batches:
             columns = [np.concatenate([h, c.to_numpy().astype(np.int64)]) for h, c in zip(held, batch.columns)]
             held = [c[-2:] for c in columns]
             if len(columns[0]) > 2:
                 yield judge(columns)
-        yield judge([np.append(h, -1) for h in held])
+        yield judge([np.concatenate([h, e]) for h, e in zip(held, edge)])
 
-    return rows.repartition("spot").sortWithinPartitions("spot", "digit", "next").mapInArrow(run, FOUND)
+    return rows.repartition("spot").sortWithinPartitions("spot", "digit", "left", "right").mapInArrow(run, FOUND)
 
 
-def text_key() -> Column:
-    return F.xxhash64("text")
+def joined_rows(found: list[tuple[np.ndarray, ...]], names: list[int]) -> pa.RecordBatch:
+    """The rows of several texts as one batch."""
+    if not found:
+        none = np.zeros(0, np.uint64)
+        return packed(none, none, none, none.view(np.int64), none.view(np.int64))
+    digit, left, right, place = (np.concatenate(c) for c in zip(*found))
+    return packed(digit, left, right, np.repeat(np.array(names, np.int64), [len(f[0]) for f in found]), place)
 
 
-def ranges_by_text(ranges: DataFrame) -> DataFrame:
-    return ranges.groupBy("text").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+def whole_text() -> Column:
+    return F.coalesce(F.col("text"), F.lit(""))
 
 
-def repeated_windows(docs: DataFrame, size: int = 200) -> DataFrame:
-    """(key, ranges): per text with repeats, the places where repeated windows of ``size`` bytes start.
+def repeated_ranges(texts: DataFrame, size: int) -> DataFrame:
+    """(found, places): per ``_key`` of ``texts`` with repeats, the ranges whose windows cover what repeats.
 
-    ``key`` is the text's hash. Between two places of a range around one
-    anchor every byte is covered by a repeated window.
+    ``texts`` has the text, its hash and any other columns. They are all
+    carried into the second pass, so that Spark can use one shuffle of the
+    texts for it and for the caller's join.
     """
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).filter(F.octet_length("text") >= size)
-
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = byte_column(batch.column(1))
-            rows, names = [], []
+            found, names = [], []
             for name, a, b in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
-                for found in anchor_rows(data[a:b], size):
-                    rows.append(found)
+                for rows in anchor_rows(data[a:b], size):
+                    found.append(rows)
                     names.append(name)
-            yield packed(rows, names)
+            yield joined_rows(found, names)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = byte_column(batch.column(1))
-            rows, names = [], []
-            for row, (name, ranges) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2))):
-                starts, stops = (ranges.values.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-                for found in window_rows(data[bounds[row]:bounds[row + 1]], size, starts, stops):
-                    rows.append(found)
+            found, names = [], []
+            for row, (name, places) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2))):
+                for rows in block_rows(data[bounds[row]:bounds[row + 1]], size, places.values.to_numpy()):
+                    found.append(rows)
                     names.append(name)
-            yield packed(rows, names)
+            yield joined_rows(found, names)
 
-    by_anchor = compare(texts.select(text_key(), "text").mapInArrow(anchors, ROWS)).checkpoint()
-    unclear = ranges_by_text(by_anchor.filter("open")).withColumnRenamed("text", "key")
-    singly = compare(texts.join(unclear, text_key() == F.col("key")).select("key", "text", "ranges").mapInArrow(windows, ROWS))
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digit, left, right = (c.to_numpy().view(np.uint64) for c in batch.columns[:3])
+            text, place = (c.to_numpy() for c in batch.columns[3:5])
+            repeats, open_ = (np.array(c.to_pylist(), bool) for c in batch.columns[5:])
+            ready = [x[repeats] for x in (digit, left, right, text, place)]
+            single = single_windows(*(x[open_] for x in (digit, left, right, text, place)))
+            parts = [np.concatenate(c) for c in zip(ready, single)]
+            yield packed(*parts, done=np.arange(len(parts[0])) < len(ready[0]))
+
+    by_anchor = compare(texts.filter(F.octet_length("text") >= size).select("_key", "text").mapInArrow(anchors, ROWS)) \
+        .select("text", "place", "repeats", "open").checkpoint()
+    unclear = by_anchor.filter("open").groupBy(F.col("text").alias("_open")).agg(F.collect_set("place").alias("_places"))
+    paired = texts.join(unclear, F.col("_key") == F.col("_open")) \
+        .select("_key", whole_text().alias("_text"), "_places", *(F.col(f"`{c}`") for c in texts.columns if c not in ("_key", "text")))
+    singly = compare(compare(paired.mapInArrow(blocks, ROWS)).mapInArrow(windows, ROWS))
     # Neighbouring windows fold into one range; those further apart may have a gap between them.
-    folded = singly.filter("not open").groupBy("text", (F.col("start") / min(size, 64)).cast("int").alias("part")) \
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("part")
-    return ranges_by_text(by_anchor.filter("not open").select("text", "start", "stop").unionAll(folded)) \
-        .withColumnRenamed("text", "key")
+    start = F.shiftright("place", 32)
+    folded = singly.filter("repeats").groupBy("text", (start / min(size, 64)).cast("int").alias("part")) \
+        .agg(F.min(start).alias("start"), F.max(start + F.shiftright("place", 16).bitwiseAND(F.lit(0xFFFF))).alias("stop")) \
+        .select("text", (F.shiftleft("start", 32) + F.shiftleft(F.col("stop") - F.col("start"), 16)).alias("place"))
+    return by_anchor.filter("repeats").select("text", "place").unionAll(folded) \
+        .groupBy(F.col("text").alias("_found")).agg(F.collect_set("place").alias("_places"))
 
 
 CUT = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
@@ -218,10 +287,8 @@ def remove_repeats(docs: DataFrame, size: int = 200, keep: list[str] | None = No
     A window is repeated if it also starts anywhere else, in the same text or
     another. A null text is empty; a text shorter than a window stays whole.
     """
-    found = repeated_windows(docs, size)
-    whole = F.coalesce("text", F.lit(""))
-    joined = docs.withColumn("_key", F.xxhash64(whole)).join(
-        found.select(F.col("key").alias("_found"), F.col("ranges").alias("_ranges")), F.col("_key") == F.col("_found"), "left")
+    texts = docs.withColumn("_key", F.xxhash64(whole_text()))
+    joined = texts.join(repeated_ranges(texts, size), F.col("_key") == F.col("_found"), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         for batch in batches:
@@ -232,7 +299,7 @@ def remove_repeats(docs: DataFrame, size: int = 200, keep: list[str] | None = No
                 if not ranges.is_valid:
                     made.append((text.tobytes(), 0, 0))
                     continue
-                starts, stops = (ranges.values.field(i).to_numpy() for i in (0, 1))
+                starts, stops, _ = unpack_place(ranges.values.to_numpy())
                 steps = np.bincount(starts, minlength=len(text) + 1) - np.bincount(stops + size, minlength=len(text) + 1)
                 gone = np.cumsum(steps[:-1]) > 0
                 spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
@@ -240,11 +307,11 @@ def remove_repeats(docs: DataFrame, size: int = 200, keep: list[str] | None = No
             yield [pa.array(c, k) for c, k in zip(zip(*made), (pa.binary(), pa.int64(), pa.int64()))] if made else \
                 [pa.array([], k) for k in (pa.binary(), pa.int64(), pa.int64())]
 
-    return add_columns(joined, [whole, F.col("_ranges")], CUT, cut, docs.columns if keep is None else keep)
+    return add_columns(joined, [whole_text(), F.col("_places")], CUT, cut, docs.columns if keep is None else keep)
 
 
 def cut_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses to passages of 200 bytes that occur elsewhere."""
     cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+    return cut.select("doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"),
                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
