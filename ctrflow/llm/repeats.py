@@ -281,11 +281,12 @@ def repeated_ranges(texts: DataFrame, size: int) -> DataFrame:
 CUT = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
 
 
-def remove_repeats(docs: DataFrame, size: int = 200, keep: list[str] | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 200, keep: list[str] | None = None, prefix: str = "") -> DataFrame:
     """``docs`` with ``kept``, the bytes that no repeated window of ``size`` bytes covers, ``n_removed`` and ``n_spans``.
 
     A window is repeated if it also starts anywhere else, in the same text or
     another. A null text is empty; a text shorter than a window stays whole.
+    ``prefix`` goes before the three new names.
     """
     texts = docs.withColumn("_key", F.xxhash64(whole_text()))
     joined = texts.join(repeated_ranges(texts, size), F.col("_key") == F.col("_found"), "left")
@@ -307,7 +308,8 @@ def remove_repeats(docs: DataFrame, size: int = 200, keep: list[str] | None = No
             yield [pa.array(c, k) for c, k in zip(zip(*made), (pa.binary(), pa.int64(), pa.int64()))] if made else \
                 [pa.array([], k) for k in (pa.binary(), pa.int64(), pa.int64())]
 
-    return add_columns(joined, [whole_text(), F.col("_places")], CUT, cut, docs.columns if keep is None else keep)
+    return add_columns(joined, [whole_text(), F.col("_places")],
+                       StructType([StructField(prefix + f.name, f.dataType) for f in CUT]), cut, docs.columns if keep is None else keep)
 
 
 def cut_documents(spark: SparkSession, folder: str) -> DataFrame:
