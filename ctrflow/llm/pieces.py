@@ -12,7 +12,6 @@ likeliest pieces can differ from those that replaying the merges would give.
 
 from __future__ import annotations
 
-import math
 import re
 
 import numpy as np
@@ -27,14 +26,16 @@ EDGE = "▁"
 LONGEST_WORD = 200
 # A word starts with the space before it; a longer run is cut into stretches.
 WORDS = r"(?s) +[^ ]{0,%d}|[^ ]{1,%d}" % (LONGEST_WORD, LONGEST_WORD)
-BYTE_SCORE = -30.0
+# Log chances: what each piece costs besides its rank, and a character spelled in bytes.
+PER_PIECE, BYTE_SCORE = 2.3, -60.0
+SPELLED = 1 << 30
 
 
-def vocabulary(model: bytes) -> list[tuple[str, int, float]]:
-    """(piece, id, score) of a model's ordinary pieces, with spaces written as spaces."""
+def vocabulary(model: bytes) -> list[tuple[str, int]]:
+    """(piece, id) of a model's ordinary pieces, with spaces written as spaces."""
     import sentencepiece
     known = sentencepiece.SentencePieceProcessor(model_proto=model)
-    return [(known.id_to_piece(i).replace(EDGE, " "), i, -math.log(i + 1) - math.log(math.log(known.get_piece_size())))
+    return [(known.id_to_piece(i).replace(EDGE, " "), i)
             for i in range(known.get_piece_size())
             if not (known.is_control(i) or known.is_unknown(i) or known.is_byte(i) or known.is_unused(i))]
 
@@ -50,34 +51,50 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(WORDS), F.lit(0))
 
 
+def utf8_ids(code: Column, zero: int) -> Column:
+    """The ids of the bytes of the character with code point ``code``."""
+    def tail(shift: int) -> Column:
+        return F.shiftright(code, shift).bitwiseAND(F.lit(63)) + 128 + zero
+
+    return F.when(code < 0x80, F.array(code + zero)) \
+        .when(code < 0x800, F.array(F.shiftright(code, 6) + 0xC0 + zero, tail(0))) \
+        .when(code < 0x10000, F.array(F.shiftright(code, 12) + 0xE0 + zero, tail(6), tail(0))) \
+        .otherwise(F.array(F.shiftright(code, 18) + 0xF0 + zero, tail(12), tail(6), tail(0)))
+
+
 def solve_words(words: DataFrame, model: bytes) -> DataFrame:
-    """(word, ids) of distinct ``words``. A character without a piece becomes its UTF-8 bytes' pieces."""
+    """(word, ids) of distinct ``words``. A character without a piece becomes its UTF-8 bytes' pieces.
+
+    An edge is one number, so that many fit in memory: where it ends, where
+    it starts, and its piece's id or, from ``SPELLED`` on, its character.
+    """
     pieces = vocabulary(model)
     longest = max(len(p[0]) for p in pieces)
-    zero = first_byte(model)
-    table = F.broadcast(words.sparkSession.createDataFrame(pieces, "piece string, id int, score double"))
+    table = F.broadcast(words.sparkSession.createDataFrame(pieces, "piece string, id int"))
     size = F.length("word")
     edges = words.select("word", F.explode(F.sequence(F.lit(1), size)).alias("start")) \
         .select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1))).alias("length")) \
         .withColumn("piece", F.substring("word", F.col("start"), F.col("length"))) \
         .join(table, "piece", "left").filter((F.col("length") == 1) | F.col("id").isNotNull())
-    spelled = F.encode("piece", "UTF-8")
-    as_bytes = F.transform(F.sequence(F.lit(1), F.octet_length("piece")), lambda i: (
-        F.conv(F.hex(F.substring(spelled, i, F.lit(1))), 16, 10).cast("int") + zero))
-    edge = F.struct((F.col("start") + F.col("length")).alias("to"), F.col("start").alias("from"),
-                    F.coalesce("score", BYTE_SCORE * F.octet_length("piece")).alias("score"),
-                    F.when(F.col("id").isNotNull(), F.array("id")).otherwise(as_bytes).alias("ids"))
+    edge = F.shiftleft((F.col("start") + F.col("length")).cast("long"), 40) + F.shiftleft(F.col("start").cast("long"), 32) \
+        + F.coalesce("id", F.ascii("piece") + SPELLED)
 
     def follow(ways: Column, e: Column) -> Column:
-        before = F.element_at(ways, e["from"])
-        way = F.struct((before["score"] + e["score"]).alias("score"), F.concat(before["ids"], e["ids"]).alias("ids"))
-        return F.when(F.size(ways) < e["to"], F.concat(ways, F.array(way))) \
+        to = F.shiftright(e, 40).cast("int")
+        before = F.element_at(ways, F.shiftright(e, 32).bitwiseAND(F.lit(255)).cast("int"))
+        piece = e.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+        score = F.when(piece < SPELLED, -F.log(piece + 1.0) - PER_PIECE).otherwise(F.lit(BYTE_SCORE))
+        way = F.struct((before["score"] + score).alias("score"), F.concat(before["ids"], F.array(piece)).alias("ids"))
+        return F.when(F.size(ways) < to, F.concat(ways, F.array(way))) \
             .when(way["score"] > F.element_at(ways, F.lit(-1))["score"],
-                  F.concat(F.slice(ways, F.lit(1), e["to"] - 1), F.array(way))).otherwise(ways)
+                  F.concat(F.slice(ways, F.lit(1), to - 1), F.array(way))).otherwise(ways)
 
     start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    return edges.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges")) \
+    solved = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges")) \
         .select("word", F.aggregate("edges", start, follow, lambda ways: F.element_at(ways, F.lit(-1))["ids"]).alias("ids"))
+    zero = first_byte(model)
+    spelled = F.flatten(F.transform("ids", lambda i: F.when(i < SPELLED, F.array(i)).otherwise(utf8_ids(i - SPELLED, zero))))
+    return solved.select("word", F.when(F.exists("ids", lambda i: i >= SPELLED), spelled).otherwise(F.col("ids")).alias("ids"))
 
 
 def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 24) -> DataFrame:
@@ -110,7 +127,7 @@ def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 24) -> D
 
 def decode_pieces(ids: DataFrame, model: bytes) -> DataFrame:
     """``ids`` (with a column ``ids``) with ``decoded``, the text that the ids stand for."""
-    spelled = {i: piece.encode() for piece, i, _ in vocabulary(model)}
+    spelled = {i: piece.encode() for piece, i in vocabulary(model)}
     spelled |= {first_byte(model) + b: bytes([b]) for b in range(256)}
 
     @F.pandas_udf("string")

@@ -235,7 +235,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, limit: float = 0.3,
                 hits.append(rows[word] << TABLE_BITS | marks[word, length])
             hits = np.unique(np.concatenate(hits))
             raw = known.bias + np.bincount(hits >> TABLE_BITS, weights[hits & (1 << TABLE_BITS) - 1], batch.num_rows)
-            score = 1 / (1 + np.exp(-np.clip(raw, -500, 500)))
+            score = np.where(np.isneginf(raw), 0.0, 1 / (1 + np.exp(-np.clip(raw, -500, 500))))
             yield [pa.array(score, pa.float64()), pa.array((score >= limit).astype(np.int32), pa.int32())]
 
     return add_columns(docs, [F.coalesce(F.col("text"), F.lit(""))], SCORE, make, keep)
