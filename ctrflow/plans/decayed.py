@@ -21,7 +21,7 @@ from ctrflow.operators.matching import (bloom_flags, interval_outcomes, outcomes
                                         seen_flags)
 from ctrflow.operators.ordering import ordered_index
 from ctrflow.plans.common import event_rows, events
-from ctrflow.plans.matching import MATCH_EVENT_COLUMNS, hour_bounds, seen_outcomes
+from ctrflow.plans.matching import MATCH_EVENT_COLUMNS, hour_bounds, hours_between, seen_outcomes
 from ctrflow.sources.topics import ARRIVAL_ORDER, IDENTITY
 
 ALPHA = 0.001
@@ -108,7 +108,7 @@ def decayed_ctr_hourly_snapshot(spark: SparkSession, folder: str, alpha: float =
     _, stop = hour_bounds(series.agg(F.min("logged_at")), series.agg(F.max("logged_at")))
     first_per_ad = last_in_hour.groupBy("ad_id").agg(F.min("as_of").alias("_from"))
     per_ad_grid = first_per_ad.select(
-        "ad_id", F.explode(F.sequence("_from", stop, F.expr("INTERVAL 1 HOUR"))).alias("as_of"))
+        "ad_id", F.explode(hours_between(F.col("_from"), stop)).alias("as_of"))
     carried = Window.partitionBy("ad_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
     filled = (per_ad_grid.join(last_in_hour, ["ad_id", "as_of"], "left")
               .withColumn("_v", F.last("_v", ignorenulls=True).over(carried)))

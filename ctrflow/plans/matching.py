@@ -216,11 +216,16 @@ def hour_bounds(first: DataFrame, last: DataFrame):
     return start, stop
 
 
+def hours_between(start, stop):
+    """The hours from ``start`` to ``stop``; null, so no row when exploded, if ``stop`` comes first."""
+    return F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 1 HOUR")))
+
+
 def hour_ends(first: DataFrame, last: DataFrame) -> DataFrame:
     """One row per whole hour between the bounds of :func:`hour_bounds`."""
     start, stop = hour_bounds(first, last)
     return first.sparkSession.range(1).select(
-        F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 HOUR"))).alias("hour_end"))
+        F.explode(hours_between(start, stop)).alias("hour_end"))
 
 
 def bloom_saturation_by_hour(spark: SparkSession, folder: str, bits: int = DEFAULT_BITS,

@@ -116,6 +116,11 @@ def user_id_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     return _variants(per_user.withColumn("folded", F.lower("user_id")), "user_id", "folded")
 
 
+def _sketched_user():
+    """The user id as a sketch counts it: never empty, since sketches skip empty strings."""
+    return F.concat(F.lit("u"), F.col("user_id"))
+
+
 def distinct_users_per_ad_approx(spark: SparkSession, folder: str,
                                  lg_nominal_entries: int = 12) -> DataFrame:
     """Distinct users per ad from a theta sketch of fixed size per ad.
@@ -126,7 +131,7 @@ def distinct_users_per_ad_approx(spark: SparkSession, folder: str,
     """
     ev = events(spark, folder, ["user_id", "ad_id"])
     return (ev.groupBy("ad_id")
-            .agg(F.theta_sketch_agg("user_id", lg_nominal_entries).alias("_s"))
+            .agg(F.theta_sketch_agg(_sketched_user(), lg_nominal_entries).alias("_s"))
             .select("ad_id", F.round(F.theta_sketch_estimate("_s")).cast("bigint").alias("approx_users")))
 
 
@@ -135,7 +140,7 @@ def windowed_distinct_users_approx(spark: SparkSession, folder: str,
     """Approximate distinct users per ad and UTC hour of event time."""
     ev = events(spark, folder, ["ts", "user_id", "ad_id"]).where(F.col("ts").isNotNull())
     return (ev.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "ad_id")
-            .agg(F.theta_sketch_agg("user_id", lg_nominal_entries).alias("_s"))
+            .agg(F.theta_sketch_agg(_sketched_user(), lg_nominal_entries).alias("_s"))
             .select("hour_start", "ad_id",
                     F.round(F.theta_sketch_estimate("_s")).cast("bigint").alias("approx_users")))
 

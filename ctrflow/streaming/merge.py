@@ -10,7 +10,6 @@ changes nothing.
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +28,24 @@ def _one_hour():
 
 
 def arrival_hours(raw: DataFrame) -> list:
-    """The whole hours of append time present in the input, in order.
+    """The whole hours of append time present in the input, in order, in seconds since 1970.
+
+    Numbers stay the same in any time zone of the driver, unlike its datetimes.
 
     One value per hour of the input's time span, so the list stays small.
     """
     hours = raw.select(F.date_trunc("hour", "logged_at").alias("h")).distinct().orderBy("h")
-    return [r.h for r in hours.collect()]
+    return [r.s for r in hours.select(F.unix_seconds("h").alias("s")).collect()]
+
+
+def _at(hour: int):
+    return F.timestamp_seconds(F.lit(hour))
 
 
 def hour_batch(raw: DataFrame, first_hour, last_hour) -> DataFrame:
     """Messages appended from ``first_hour`` up to the end of ``last_hour``."""
-    return raw.where((F.col("logged_at") >= F.lit(first_hour))
-                     & (F.col("logged_at") < F.lit(last_hour) + _one_hour()))
+    return raw.where((F.col("logged_at") >= _at(first_hour))
+                     & (F.col("logged_at") < _at(last_hour) + _one_hour()))
 
 
 def merge_new_messages(spark: SparkSession, target: str, batch: DataFrame, hours: Sequence) -> DataFrame:
@@ -52,7 +57,7 @@ def merge_new_messages(spark: SparkSession, target: str, batch: DataFrame, hours
     """
     if path_exists(spark, target):
         known = (spark.read.parquet(target)
-                 .where(F.col("arrival_hour").isin([F.lit(h) for h in hours]))
+                 .where(F.col("arrival_hour").isin([_at(h) for h in hours]))
                  .select(*IDENTITY))
         new = batch.join(known, IDENTITY, "left_anti")
     else:
@@ -119,28 +124,24 @@ def merge_window_batch(spark: SparkSession, batch_raw: DataFrame, seen_table: st
     batch.write.parquet(path)
     staged = spark.read.parquet(path)
     # Event-time hours in the batch: one row per hour of the time span.
-    ts_hours = [r.ts_hour for r in staged.select("ts_hour").distinct().collect()]
+    ts_hours = [r.s for r in staged.select(F.unix_seconds("ts_hour").alias("s")).distinct().collect()]
     if not ts_hours:
         return
     _append_unseen(spark, seen_table, staged, ts_hours)
     # A window starting in hour P holds event times in [P, P + 1 h + size),
     # so an event in hour H touches windows starting in H and the hour before.
-    touched = sorted({h for t in ts_hours for h in (t, t - _timedelta_hours(1))})
-    sources = sorted({h for t in touched for h in (t, t + _timedelta_hours(1))})
-    seen = spark.read.parquet(seen_table).where(F.col("ts_hour").isin([F.lit(h) for h in sources]))
+    touched = sorted({h for t in ts_hours for h in (t, t - 3600)})
+    sources = sorted({h for t in touched for h in (t, t + 3600)})
+    seen = spark.read.parquet(seen_table).where(F.col("ts_hour").isin([_at(h) for h in sources]))
     counts = (window_sums(with_indicators(seen), "ts", size_s, slide_s, ["ad_id"], ["impressions", "clicks"])
               .withColumn("part_hour", F.date_trunc("hour", "window_start"))
-              .where(F.col("part_hour").isin([F.lit(h) for h in touched])))
+              .where(F.col("part_hour").isin([_at(h) for h in touched])))
     out_path = work_path(spark, "windowed-merge-out")
     counts.write.parquet(out_path)
     (spark.read.parquet(out_path).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("part_hour").parquet(results))
 
 
-def _timedelta_hours(n: int) -> datetime.timedelta:
-    return datetime.timedelta(hours=n)
-
-
 def _append_unseen(spark: SparkSession, seen_table: str, staged: DataFrame, ts_hours: Sequence) -> None:
     """Append staged messages whose identity is not in the seen table yet.
 
@@ -149,7 +150,7 @@ def _append_unseen(spark: SparkSession, seen_table: str, staged: DataFrame, ts_h
     """
     if path_exists(spark, seen_table):
         known = (spark.read.parquet(seen_table)
-                 .where(F.col("ts_hour").isin([F.lit(h) for h in ts_hours]))
+                 .where(F.col("ts_hour").isin([_at(h) for h in ts_hours]))
                  .select(*IDENTITY))
         new = staged.join(known, IDENTITY, "left_anti")
     else:
