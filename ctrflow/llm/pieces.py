@@ -23,9 +23,11 @@ from ctrflow.llm.text import read_table
 from ctrflow.llm.tokens import tokenizer_file
 
 EDGE = "▁"
-LONGEST_WORD = 200
-# A word starts with the space before it; a longer run is cut into stretches.
-WORDS = r"(?s) +[^ ]{0,%d}|[^ ]{1,%d}" % (LONGEST_WORD, LONGEST_WORD)
+# A word starts with the space before it; a run of over 200 characters is cut into stretches.
+SPACES = " {1,200}(?= [^ ])| {1,200}"
+WORDS = " ?[^ ]{1,200}|" + SPACES
+LETTERS = "A-Za-z\u00C0-\u024F"
+LETTER_WORDS = f" ?[{LETTERS}]{{1,200}}| ?[^ {LETTERS}]{{1,200}}|" + SPACES
 # Log chances: what each piece costs besides its rank, and a character spelled in bytes.
 PER_PIECE, BYTE_SCORE = 2.3, -60.0
 SPELLED = 1 << 30
@@ -46,9 +48,19 @@ def first_byte(model: bytes) -> int:
     return sentencepiece.SentencePieceProcessor(model_proto=model).piece_to_id("<0x00>")
 
 
-def words_of(text: Column) -> Column:
+def word_pattern(pieces: list[tuple[str, int]]) -> str:
+    """The pattern of words that no piece reaches across.
+
+    Words also end between letters and other characters if each piece has
+    only one of the two kinds. That leaves far fewer distinct words.
+    """
+    whole = re.compile(LETTER_WORDS).fullmatch
+    return LETTER_WORDS if all(whole(piece) for piece, _ in pieces) else WORDS
+
+
+def words_of(text: Column, pattern: str) -> Column:
     """A text's words; a space is put before the text, as before any word."""
-    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(WORDS), F.lit(0))
+    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(pattern), F.lit(0))
 
 
 def utf8_ids(code: Column, zero: int) -> Column:
@@ -97,7 +109,7 @@ def solve_words(words: DataFrame, model: bytes) -> DataFrame:
     return solved.select("word", F.when(F.exists("ids", lambda i: i >= SPELLED), spelled).otherwise(F.col("ids")).alias("ids"))
 
 
-def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 24) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 25) -> DataFrame:
     """(doc_id, text, ids) per row of ``docs``; a null text is empty and has no ids.
 
     Texts are dealt to parts of about ``part_bytes``. A part gets each of its
@@ -108,9 +120,9 @@ def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 24) -> D
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + total // part_bytes
     docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
-    needed = docs.filter("text != ''").select("part", F.explode(words_of(F.col("text"))).alias("word")).distinct()
+    pattern = word_pattern(vocabulary(model))
+    needed = docs.filter("text != ''").select("part", F.explode(words_of(F.col("text"), pattern)).alias("word")).distinct()
     solved = needed.join(solve_words(needed.select("word").distinct(), model), "word").select(F.col("part").alias("to_part"), "word", "ids")
-    pattern = WORDS
 
     def fill(texts: pa.Table, words: pa.Table) -> pa.Table:
         ids = words.column("ids").combine_chunks()

@@ -195,7 +195,8 @@ def test_many_different_neighbours_of_one_passage(spark, prose):
 
 def test_piece_ids_restore_their_text(spark, tokenizer, odd_docs, prose):
     model = tokenizer_file("piece_bpe_32k.model")[1]
-    docs = odd_docs.select("doc_id", "text").unionAll(table(spark, [(50, prose(1, 300)), (51, "▁ and  spaces ")]))
+    docs = odd_docs.select("doc_id", "text").unionAll(table(spark, [(50, prose(1, 300)), (51, "▁ and  spaces "),
+                                                               (52, " " * 450 + "x1,y" + "z" * 450)]))
     found = pieces.decode_pieces(pieces.encode_pieces(docs, model, part_bytes=2000), model).collect()
     assert len(found) == docs.count() and all(r.decoded == r.text for r in found)
 
