@@ -121,8 +121,11 @@ def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 25) -> D
     parts = 1 + total // part_bytes
     docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
     pattern = word_pattern(vocabulary(model))
-    needed = docs.filter("text != ''").select("part", F.explode(words_of(F.col("text"), pattern)).alias("word")).distinct()
-    solved = needed.join(solve_words(needed.select("word").distinct(), model), "word").select(F.col("part").alias("to_part"), "word", "ids")
+    needed = docs.filter("text != ''").select("part", F.explode(words_of(F.col("text"), pattern)).alias("word")) \
+        .distinct().repartition("word")
+    # With the same columns as the join's side, the distinct words come from the same shuffle.
+    words = needed.groupBy("word").agg(F.max("part").alias("last_part")).filter("last_part >= 0").select("word")
+    solved = needed.join(solve_words(words, model), "word").select(F.col("part").alias("to_part"), "word", "ids")
 
     def fill(texts: pa.Table, words: pa.Table) -> pa.Table:
         ids = words.column("ids").combine_chunks()
