@@ -207,7 +207,8 @@ def clicked_impressions(ev: DataFrame, max_delay_s: int = 20) -> DataFrame:
 
 def bloom_flags(ev: DataFrame, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES,
                 shards: int | None = None, order: Sequence[str] = ARRIVAL_ORDER,
-                user: str = "user_id", candidates: DataFrame | None = None) -> DataFrame:
+                user: str = "user_id", candidates: DataFrame | None = None,
+                already_set: DataFrame | None = None) -> DataFrame:
     """Adds ``flagged``: the never-expiring Bloom filter's seen-before answer.
 
     The filter before an event holds exactly the positions of all earlier
@@ -220,6 +221,7 @@ def bloom_flags(ev: DataFrame, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_H
     identity.
     With ``shards``, each shard of users has its own filter. ``candidates``
     may hold the same events with copies left in, as for :func:`seen_flags`.
+    ``already_set`` (column ``position``) lists what a single filter held before.
     """
     source = ev if candidates is None else candidates
     # All events of a user share its positions, so only each user's first
@@ -231,6 +233,8 @@ def bloom_flags(ev: DataFrame, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_H
                                F.explode(F.array_distinct(filter_positions(F.col(user), bits, hashes)))
                                .alias("_pos"),
                                *([shard_of(F.col(user), shards).alias("shard")] if shards else []))
+    if already_set is not None:
+        positioned = positioned.join(already_set.select(F.col("position").alias("_pos")), "_pos", "left_anti")
     group = ["shard", "_pos"] if shards else ["_pos"]
     setters = (_first_per_group(positioned, group, order).distinct()
                .withColumn("_sets_bit", F.lit(True)))

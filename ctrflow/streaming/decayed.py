@@ -1,230 +1,152 @@
-"""Streaming decayed CTR with keyed state across micro-batches.
-
-Two keyed stateful steps run in one query, each a ``transformWithStateInPandas``
-processor in append mode:
-
-1. keyed by user, the seen-user rule (state: whether the user was seen) or,
-   for the Bloom variant, keyed by filter shard, the filter's bits;
-2. keyed by ad, the two moving averages (state: outcomes so far and the
-   two averages).
-
-Within a micro-batch each key's rows are sorted by arrival; micro-batches
-follow arrival order, so the series equals the batch job's. Offsets, both
-states and the file sink commit together per micro-batch, so a query
-stopped at any point resumes from its checkpoint without losing or
-repeating an outcome. Copies of a message are dropped within a watermark
-on the append time before the state steps.
+"""Streaming decayed CTR: each micro-batch goes through the batch operators.
+
+Three tables beside the stream's checkpoint carry what a micro-batch must
+know of earlier ones: the highest offset read from each topic partition, the
+users seen so far (or the positions set in the Bloom filter), and each ad's
+averages. Each has a version per micro-batch, and so has the sink, so a
+micro-batch that runs again loses and repeats nothing.
+
+Offsets rise within a topic partition. A message is a copy exactly when its
+offset is not above the highest one read, however far its partition lags
+behind the others.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ctrflow.functions.hashing import DEFAULT_BITS, DEFAULT_HASHES, filter_positions
-from ctrflow.operators.messages import parsed
+from ctrflow.functions.rates import report_line
+from ctrflow.operators.ewma import decayed_rate
+from ctrflow.operators.matching import bloom_flags, outcomes_from_flags, seen_flags
+from ctrflow.operators.messages import well_formed_events
 from ctrflow.plans.common import raw_messages
-from ctrflow.session import state_partitions, work_path
-from ctrflow.sources.topics import ARRIVAL_ORDER, IDENTITY, stream_topic_files
-from ctrflow.streaming.replay import stage_messages
-
-ALPHA = 0.001
-REPLAY_FILES = 12
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DEDUP_DELAY = "10 minutes"
-
-OUTCOME_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, logged_at timestamp, "
-                  "ad_id string, clicked boolean")
-SERIES_SCHEMA = OUTCOME_SCHEMA + ", n bigint, click_ma double, impression_ma double, ctr double"
-OUTCOME_COLUMNS = [*IDENTITY, "logged_at", "ad_id", "clicked"]
-
-
-def _sorted_batch(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    batch = pd.concat(list(rows), ignore_index=True)
-    batch = batch.drop_duplicates(subset=IDENTITY + (["clicked"] if "clicked" in batch else []))
-    return batch.sort_values(order, kind="mergesort").reset_index(drop=True)
-
-
-def _outcomes(batch: pd.DataFrame, seen: np.ndarray) -> pd.DataFrame:
-    impressions = batch[batch["kind"].to_numpy() == "impression"].assign(clicked=False)
-    matched = batch[seen].assign(clicked=True)
-    return pd.concat([impressions, matched], ignore_index=True)[OUTCOME_COLUMNS]
-
-
-class SeenUserMatcher(StatefulProcessor):
-    """Per user: every impression is an outcome, and so is every seen event."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "seen boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _sorted_batch(rows, ARRIVAL_ORDER)
-        seen = np.ones(len(batch), dtype=bool)
-        seen[0] = self.seen.exists()
-        self.seen.update((True,))
-        yield _outcomes(batch, seen)
-
-    def close(self) -> None:
-        pass
-
-
-class BloomSeenMatcher(StatefulProcessor):
-    """Per filter: an event is seen when all its positions were set before."""
-
-    def __init__(self, bits: int = DEFAULT_BITS) -> None:
-        self.bits = bits
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.filter = handle.getValueState("filter", "bits binary")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _sorted_batch(rows, ARRIVAL_ORDER)
-        stored = self.filter.get()
-        if stored is None:
-            bitset = np.zeros(self.bits, dtype=bool)
-        else:
-            bitset = np.unpackbits(np.frombuffer(bytes(stored[0]), dtype=np.uint8))[: self.bits].astype(bool)
-        seen = np.zeros(len(batch), dtype=bool)
-        for k, positions in enumerate(batch["positions"]):
-            idx = np.asarray(positions, dtype=np.int64)
-            seen[k] = bool(bitset[idx].all())
-            bitset[idx] = True
-        self.filter.update((np.packbits(bitset).tobytes(),))
-        yield _outcomes(batch, seen)
-
-    def close(self) -> None:
-        pass
-
-
-class DecayedAverages(StatefulProcessor):
-    """Per ad: the click and impression moving averages over its outcomes."""
-
-    def __init__(self, alpha: float = ALPHA) -> None:
-        self.alpha = alpha
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("averages", "n bigint, c double, i double")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _sorted_batch(rows, ARRIVAL_ORDER + ["clicked"])
-        stored = self.state.get()
-        n, c, i = (int(stored[0]), float(stored[1]), float(stored[2])) if stored else (0, 0.0, 0.0)
-        a, b = self.alpha, 1.0 - self.alpha
-        size = len(batch)
-        ns = np.empty(size, dtype=np.int64)
-        cs = np.empty(size)
-        is_ = np.empty(size)
-        for k, clicked in enumerate(batch["clicked"].to_numpy()):
-            x = 1.0 if clicked else 0.0
-            c = a * x + b * c
-            i = a * (1.0 - x) + b * i
-            n += 1
-            ns[k], cs[k], is_[k] = n, c, i
-        self.state.update((n, c, i))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            ctr = np.where(is_ != 0.0, cs / np.where(is_ != 0.0, is_, 1.0), np.nan)
-        out = batch.assign(n=ns, click_ma=cs, impression_ma=is_, ctr=ctr)
-        out["ctr"] = out["ctr"].astype(object).where(is_ != 0.0, None)
-        yield out[OUTCOME_COLUMNS + ["n", "click_ma", "impression_ma", "ctr"]]
-
-    def close(self) -> None:
-        pass
-
-
-def portable_processors() -> None:
-    """Pickle this module's processors by value.
-
-    Spark starts Python processes for stateful processors on the driver (to
-    check state schemas) as well as on executors; pickled by value, the
-    processor classes need no import of this package in any of them. They
-    use only this module's helpers, pandas and numpy.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def decayed_stream_frame(messages: DataFrame, alpha: float = ALPHA, bloom: bool = False,
-                         bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES) -> DataFrame:
-    """The decayed CTR series of a message stream, one row per outcome."""
-    events = (parsed(messages.withWatermark("logged_at", DEDUP_DELAY))
-              .where(F.col("reason").isNull())
-              .select(*IDENTITY, "logged_at", "user_id", "ad_id", "kind")
-              .dropDuplicatesWithinWatermark(IDENTITY))
-    if bloom:
-        keyed = events.withColumn("positions", filter_positions(F.col("user_id"), bits, hashes)) \
-            .withColumn("filter_key", F.lit(0))
-        outcomes = keyed.groupBy("filter_key").transformWithStateInPandas(
-            BloomSeenMatcher(bits), OUTCOME_SCHEMA, "Append", "None")
-    else:
-        outcomes = events.groupBy("user_id").transformWithStateInPandas(
-            SeenUserMatcher(), OUTCOME_SCHEMA, "Append", "None")
-    return outcomes.groupBy("ad_id").transformWithStateInPandas(
-        DecayedAverages(alpha), SERIES_SCHEMA, "Append", "None")
+from ctrflow.plans.decayed import ALPHA, SERIES_COLUMNS, decayed_series
+from ctrflow.plans.matching import MATCH_EVENT_COLUMNS
+from ctrflow.session import work_path
+from ctrflow.sources.topics import stream_topic_files
+from ctrflow.streaming.kept_tables import KeptTable
+from ctrflow.streaming.replay import files_per_trigger, stage_messages
+
+REPLAY_BATCHES = 12
+PARTITION = ["topic", "kafka_partition"]
+
+
+class DecayedBatches:
+    """Turns micro-batches of messages into outcomes with their ads' averages."""
+
+    def __init__(self, tables: str, sink: str, alpha: float = ALPHA, bloom: bool = False,
+                 bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES, report: str | None = None) -> None:
+        self.offsets = KeptTable(f"{tables}/offsets", "topic string, kafka_partition int", "kafka_offset bigint")
+        self.users = KeptTable(f"{tables}/users", "user_id string")
+        self.positions = KeptTable(f"{tables}/positions", "position bigint")
+        self.averages = KeptTable(f"{tables}/averages", "ad_id string", "n bigint, click_ma double, impression_ma double")
+        self.sink, self.report = sink, report
+        self.alpha, self.bloom, self.bits, self.hashes = alpha, bloom, bits, hashes
+
+    def __call__(self, messages: DataFrame, number: int) -> None:
+        read = self.offsets.before(messages.sparkSession, number).withColumnRenamed("kafka_offset", "_read")
+        unread = messages.join(read, PARTITION, "left") \
+            .filter(F.col("_read").isNull() | (F.col("kafka_offset") > F.col("_read"))).drop("_read")
+        events = well_formed_events(unread, MATCH_EVENT_COLUMNS).persist()
+        try:
+            flagged = self.flag_by_filter(events, number) if self.bloom else self.flag_by_user(events, number)
+            self.write_series(outcomes_from_flags(flagged), number)
+        finally:
+            events.unpersist()
+        self.offsets.write(messages.groupBy(*PARTITION).agg(F.max("kafka_offset").alias("kafka_offset")), number)
+
+    def flag_by_user(self, events: DataFrame, number: int) -> DataFrame:
+        """Adds ``seen``: whether the user had an event before, in this micro-batch or an earlier one."""
+        new = events.join(self.users.before(events.sparkSession, number), "user_id", "left_anti")
+        self.users.write(new.select("user_id").distinct(), number)
+        return seen_flags(events, candidates=new)
+
+    def flag_by_filter(self, events: DataFrame, number: int) -> DataFrame:
+        """Adds ``seen``: whether one Bloom filter over all events says so."""
+        before = self.positions.before(events.sparkSession, number)
+        found = events.select("user_id").distinct() \
+            .select(F.explode(filter_positions(F.col("user_id"), self.bits, self.hashes)).alias("position"))
+        self.positions.write(found.select(F.col("position").cast("bigint")).distinct().join(before, "position", "left_anti"), number)
+        return bloom_flags(events, self.bits, self.hashes, already_set=before).withColumnRenamed("flagged", "seen")
+
+    def write_series(self, outcomes: DataFrame, number: int) -> None:
+        """Appends the outcomes; an average that starts at 0 here adds to what is left of the earlier one."""
+        carried = self.averages.before(outcomes.sparkSession, number) \
+            .select("ad_id", F.col("n").alias("_n"), F.col("click_ma").alias("_clicks"), F.col("impression_ma").alias("_impressions"))
+        left = F.exp(F.col("n") * math.log1p(-self.alpha))
+        series = decayed_series(outcomes, self.alpha).join(carried, "ad_id", "left").withColumns({
+            "click_ma": F.col("click_ma") + F.coalesce("_clicks", F.lit(0.0)) * left,
+            "impression_ma": F.col("impression_ma") + F.coalesce("_impressions", F.lit(0.0)) * left,
+            "n": F.col("n") + F.coalesce("_n", F.lit(0))}).withColumn("ctr", decayed_rate())
+        path = f"{self.sink}/batch={number}"
+        series.select(*SERIES_COLUMNS).write.mode("overwrite").parquet(path)
+        written = outcomes.sparkSession.read.schema(series.select(*SERIES_COLUMNS).schema).parquet(path)
+        if self.report:
+            written.select(report_line(F.col("ad_id"), F.col("ctr"))).write.mode("overwrite").text(f"{self.report}/batch={number}")
+        latest = written.groupBy("ad_id").agg(F.max(F.struct("n", "click_ma", "impression_ma")).alias("_latest"))
+        self.averages.write(latest.select("ad_id", "_latest.*"), number)
 
 
 def start_decayed_stream(messages: DataFrame, checkpoint: str, sink: str, alpha: float = ALPHA,
-                         bloom: bool = False, trigger: dict | None = None,
-                         partitions: int | None = None):
+                         bloom: bool = False, trigger: dict | None = None, report: str | None = None):
     """Start the decayed CTR on any message stream (Kafka or file replay).
 
-    Outcomes are appended to a parquet table at ``sink``; returns the
-    running query. Arrival order within a micro-batch comes from the
-    message columns, across micro-batches from the source.
+    Outcomes are appended to a parquet table at ``sink`` and, if ``report``
+    names a folder, as lines of text there. Returns the running query.
+    Arrival order within a micro-batch comes from the message columns, across
+    micro-batches from the source.
     """
-    spark = messages.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    portable_processors()
-    frame = decayed_stream_frame(messages, alpha, bloom)
-    with state_partitions(spark, partitions):
-        return (frame.writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", checkpoint)
-                .trigger(**(trigger or {"processingTime": "1 second"})).start(sink))
-
-
-def run_decayed_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                       alpha: float = ALPHA, bloom: bool = False, partitions: int | None = None) -> None:
-    """Process every file now in ``source`` and stop; state stays in ``checkpoint``."""
-    query = start_decayed_stream(stream_topic_files(spark, source), checkpoint, sink, alpha, bloom,
-                                 {"availableNow": True}, partitions)
-    query.awaitTermination()
-
-
-def _run_with_cut(spark: SparkSession, folder: str, cut: str | None, bloom: bool,
-                  files: int, name: str) -> DataFrame:
+    step = DecayedBatches(f"{checkpoint}/tables", sink, alpha, bloom, report=report)
+    return (messages.writeStream.foreachBatch(lambda batch, number: step(batch, number))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
+def run_decayed_stream(spark: SparkSession, source: str, checkpoint: str, sink: str, alpha: float = ALPHA,
+                       bloom: bool = False, per_trigger: int = 1, report: str | None = None) -> None:
+    """Process every file now in ``source`` and stop; what was kept stays in ``checkpoint``."""
+    start_decayed_stream(stream_topic_files(spark, source, per_trigger), checkpoint, sink, alpha, bloom,
+                         {"availableNow": True}, report).awaitTermination()
+
+
+def run_decayed_for(messages: DataFrame, checkpoint: str, sink: str, seconds: float,
+                    alpha: float = ALPHA, bloom: bool = False, report: str | None = None) -> None:
+    """Run the stream for ``seconds``, then stop; a later run with the same checkpoint resumes."""
+    query = start_decayed_stream(messages, checkpoint, sink, alpha, bloom, report=report)
+    query.awaitTermination(seconds)
+    query.stop()
+
+
+def replay_with_restart(spark: SparkSession, folder: str, cut: str, bloom: bool, batches: int) -> DataFrame:
+    """Streams what was logged before ``cut``, stops, and resumes with the rest."""
     raw = raw_messages(spark, folder)
-    root = work_path(spark, name)
+    root = work_path(spark, "decayed-stream")
     source, checkpoint, sink = f"{root}/source", f"{root}/checkpoint", f"{root}/sink"
-    if cut is None:
-        stage_messages(raw, source, files)
-        run_decayed_stream(spark, source, checkpoint, sink, bloom=bloom)
-    else:
-        cut_ts = F.to_timestamp(F.lit(cut))
-        stage_messages(raw.where(F.col("logged_at") < cut_ts), source, max(1, files // 2))
-        run_decayed_stream(spark, source, checkpoint, sink, bloom=bloom)
-        stage_messages(raw.where(F.col("logged_at") >= cut_ts), source, max(1, files // 2))
-        run_decayed_stream(spark, source, checkpoint, sink, bloom=bloom)
-    return spark.read.parquet(sink)
+    late = F.col("logged_at") >= F.to_timestamp(F.lit(cut))
+    half = max(1, batches // 2)
+    for part in (raw.where(~late), raw.where(late)):
+        files = stage_messages(part, source, half)
+        run_decayed_stream(spark, source, checkpoint, sink, bloom=bloom, per_trigger=files_per_trigger(files, half))
+    return spark.read.parquet(sink).select(*SERIES_COLUMNS)
 
 
 def decayed_ctr_stream(spark: SparkSession, folder: str, cut: str = "2026-11-02 12:00:00",
-                       files: int = REPLAY_FILES) -> DataFrame:
+                       batches: int = REPLAY_BATCHES) -> DataFrame:
     """Both topics replayed as a stream with one restart; every emitted outcome."""
-    return _run_with_cut(spark, folder, cut, False, files, "decayed-stream")
+    return replay_with_restart(spark, folder, cut, False, batches)
 
 
 def checkpoint_resume(spark: SparkSession, folder: str, cut: str = "2026-11-02 12:00:00",
-                      files: int = REPLAY_FILES) -> DataFrame:
+                      batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stop the decayed stream at the cut and resume it from its checkpoint."""
-    return _run_with_cut(spark, folder, cut, False, files, "decayed-resume")
+    return replay_with_restart(spark, folder, cut, False, batches)
 
 
 def decayed_ctr_bloom_stream(spark: SparkSession, folder: str, cut: str = "2026-11-02 12:00:00",
-                             files: int = REPLAY_FILES) -> DataFrame:
-    """The decayed stream with the Bloom filter kept as state, with one restart."""
-    return _run_with_cut(spark, folder, cut, True, files, "decayed-bloom-stream")
+                             batches: int = REPLAY_BATCHES) -> DataFrame:
+    """The decayed stream with one Bloom filter as its memory of users, with one restart."""
+    return replay_with_restart(spark, folder, cut, True, batches)

@@ -16,10 +16,56 @@ def test_windowed_stream_with_restart_equals_batch(spark, small_dir):
 
 def test_decayed_stream_with_restart_equals_batch(spark, small_dir):
     expected = decayed.decayed_ctr(spark, small_dir).toPandas()
-    got = decayed_stream.checkpoint_resume(spark, small_dir, files=6).toPandas()
+    got = decayed_stream.checkpoint_resume(spark, small_dir, batches=6).toPandas()
     assert_same_rows(got[expected.columns.tolist()], expected, rel=1e-9, abs_tol=1e-15)
 
 
+def test_bloom_stream_with_restart_equals_batch(spark, small_dir):
+    expected = decayed.decayed_ctr_bloom(spark, small_dir).toPandas()
+    got = decayed_stream.decayed_ctr_bloom_stream(spark, small_dir, batches=4).toPandas()
+    assert_same_rows(got[expected.columns.tolist()], expected, rel=1e-9, abs_tol=1e-15)
+
+
+def message_rows(spark, rows):
+    """Impressions made up for the test, as (partition, offset, time, payload)."""
+    return spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, at string, text string").selectExpr(
+        "'impressions' topic", "kafka_partition", "kafka_offset", "timestamp(at) ts", "timestamp(at) logged_at",
+        "binary(text) value", "'impression' kind")
+
+
+def test_lagging_partition_loses_nothing_and_a_repeated_batch_changes_nothing(spark):
+    from ctrflow.session import work_path
+
+    root = work_path(spark, "lagging")
+    step = decayed_stream.DecayedBatches(f"{root}/tables", f"{root}/sink", alpha=0.5, report=f"{root}/report")
+    ahead = message_rows(spark, [(0, k, "2026-11-02 12:00:00", f"u{k},7") for k in range(3)])
+    behind = message_rows(spark, [(1, k, "2026-11-02 11:30:00", f"u{k},7") for k in range(5)]
+                          + [(0, 2, "2026-11-02 12:00:00", "u2,7")])
+    for batch, number in ((ahead, 0), (behind, 1), (behind, 1), (ahead, 2)):
+        step(batch, number)
+    got = sorted((r.n, r.kafka_partition, r.kafka_offset, r.clicked, r.click_ma, r.impression_ma)
+                 for r in spark.read.parquet(f"{root}/sink").collect())
+    expected, clicks, impressions = [], 0.0, 0.0
+    outcomes = [(0, k, False) for k in range(3)] + [(1, k, c) for k in range(5) for c in ((False, True) if k < 3 else (False,))]
+    for n, (partition, offset, clicked) in enumerate(outcomes, 1):
+        clicks, impressions = (clicks + clicked) / 2, (impressions + (not clicked)) / 2
+        expected.append((n, partition, offset, clicked, clicks, impressions))
+    assert [g[:4] for g in got] == [e[:4] for e in expected]
+    assert all(abs(a - b) < 1e-12 for g, e in zip(got, expected) for a, b in zip(g[4:], e[4:]))
+    lines = [r.value for r in spark.read.text(f"{root}/report").collect()]
+    assert len(lines) == len(expected) and lines.count("Ad: 7 Clickthrough: 0.0") == sum(e[4] == 0 for e in expected)
+
+
+def test_replay_files_grow_with_the_messages(spark, small_dir):
+    from ctrflow.plans.common import raw_messages
+    from ctrflow.session import work_path
+    from ctrflow.streaming.replay import stage_messages
+
+    raw = raw_messages(spark, small_dir)
+    assert stage_messages(raw, work_path(spark, "few"), 2) == 2
+    assert stage_messages(raw, work_path(spark, "many"), 2, file_bytes=20_000) > 4
+
+
 def test_time_bounded_run_then_resume(spark, small_dir):
     from pyspark.sql import functions as F
 
