@@ -109,7 +109,7 @@ def solve_words(words: DataFrame, model: bytes) -> DataFrame:
     return solved.select("word", F.when(F.exists("ids", lambda i: i >= SPELLED), spelled).otherwise(F.col("ids")).alias("ids"))
 
 
-def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 24) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 23) -> DataFrame:
     """(doc_id, text, ids) per row of ``docs``; a null text is empty and has no ids.
 
     Texts are dealt to parts of about ``part_bytes``. A part gets each of its
@@ -142,14 +142,11 @@ def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 24) -> D
 
 def decode_pieces(ids: DataFrame, model: bytes) -> DataFrame:
     """``ids`` (with a column ``ids``) with ``decoded``, the text that the ids stand for."""
-    spelled = {i: piece.encode() for piece, i in vocabulary(model)}
-    spelled |= {first_byte(model) + b: bytes([b]) for b in range(256)}
-
-    @F.pandas_udf("string")
-    def join(lists):
-        return lists.map(lambda x: b"".join(map(spelled.__getitem__, x.tolist()))[1:].decode("utf-8", "replace"))
-
-    return ids.withColumn("decoded", join("ids"))
+    zero = first_byte(model)
+    spelled = {i: piece.encode().hex() for piece, i in vocabulary(model)} | {zero + b: f"{b:02x}" for b in range(256)}
+    table = F.split(F.lit(",".join(spelled.get(i, "") for i in range(max(spelled) + 1))), ",")
+    found = F.unhex(F.array_join(F.transform("ids", lambda i: F.element_at(table, i + 1)), ""))
+    return ids.withColumn("decoded", F.make_valid_utf8(F.substring(found, F.lit(2), F.octet_length(found)).cast("string")))
 
 
 def encode_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
