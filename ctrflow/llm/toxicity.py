@@ -7,14 +7,19 @@ voters repeat one another, and gives every sampled text a posterior label. A
 linear classifier over all informative words and beginnings is trained on
 those posteriors and scores whole texts.
 
-A word, or a beginning of one, is known by its first 4, 5, 6 or 8 bytes in
-lower case; shorter words count whole.
+A word, or a beginning of one, is known by its first 4, 5, 6 or 8 letters in
+lower case; shorter words count whole. Any character that is no letter ends a
+word. Scripts that put no spaces between words, or whose letters are
+syllables, have a word of 1 to 4 letters begin at every letter.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +30,16 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from ctrflow.llm.text import add_columns, byte_column, hash_share, held_out, read_table
 
 LENGTHS = (4, 5, 6, 8)
+DENSE_LENGTHS = (1, 2, 3, 4)
 TABLE_BITS = 22
 BLOCK = 1 << 19
 SCORE = StructType([StructField("score", DoubleType()), StructField("predicted", IntegerType())])
 
-FOLD = np.zeros(256, np.uint8)
-FOLD[97:123] = np.arange(97, 123)
-FOLD[65:91] = np.arange(97, 123)
-FOLD[128:] = np.arange(128, 256)
+# What a character is: a letter of a spaced script, one of a dense script, or a sign on the letter before it.
+SPACED, DENSE, SIGN = 1, 2, 3
+DENSE_SCRIPTS = ("THAI", "LAO", "KHMER", "MYANMAR", "TAI", "NEW TAI", "JAVANESE", "BALINESE", "CJK", "IDEOGRAPHIC", "HIRAGANA",
+                 "KATAKANA", "KATAKANA-HIRAGANA", "HALFWIDTH KATAKANA", "HENTAIGANA", "BOPOMOFO", "YI", "NUSHU", "TANGUT",
+                 "HANGUL", "ETHIOPIC")
 
 
 @dataclass
@@ -44,33 +51,77 @@ class ToxicityModel:
     bias: float
 
 
+@cache
+def letters() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: what the character is (0 if no part of a word), and its lower case."""
+    kinds, lower = np.zeros(sys.maxunicode + 1, np.uint8), np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    dense = tuple(f"{script} " for script in DENSE_SCRIPTS)
+    for code in range(sys.maxunicode + 1):
+        char = chr(code)
+        group = unicodedata.category(char)[0]
+        if group == "L":
+            kinds[code] = DENSE if unicodedata.name(char, "").startswith(dense) else SPACED
+            if len(char.lower()) == 1:
+                lower[code] = ord(char.lower())
+        elif group == "M":
+            kinds[code] = SIGN
+    return kinds, lower
+
+
+def characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the characters of UTF-8 bytes begin, and their code points."""
+    places = np.flatnonzero(data & 0xC0 != 0x80)
+    codes = data[places].astype(np.uint32)
+    wide = np.flatnonzero(codes >= 0xC0)
+    lead = codes[wide]
+    more = 1 + (lead >= 0xE0).astype(np.uint32) + (lead >= 0xF0)
+    value = lead & (np.uint32(0x3F) >> more)
+    for step in (1, 2, 3):
+        byte = data[np.minimum(places[wide] + step, len(data) - 1)] & np.uint32(0x3F)
+        value = np.where(step <= more, value << np.uint32(6) | byte, value)
+    codes[wide] = np.minimum(value, sys.maxunicode)
+    return places, codes
+
+
 def word_marks(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of (row, marks): per word its row and one mark for each of ``LENGTHS``."""
+    """Blocks of (row, marks): per word its row and one mark for each of its script's lengths."""
+    kinds, lower = letters()
+    ahead, within = max(LENGTHS + DENSE_LENGTHS), False
     for first in range(int(bounds[0]), int(bounds[-1]), BLOCK):
         last = min(first + BLOCK, int(bounds[-1]))
-        low = max(first - 1, int(bounds[0]))
-        part = FOLD[data[low:last + 8]]
-        part = np.concatenate([part, np.zeros(last + 8 - low - len(part), np.uint8)])
-        inside = part != 0
-        begins = inside.copy()
-        begins[1:] &= ~inside[:-1]
-        own = bounds[np.searchsorted(bounds, low, "right") - 1:np.searchsorted(bounds, last, "left")]
-        begins[(own - low)[own >= low]] = inside[(own - low)[own >= low]]
-        begins[:first - low] = False
-        starts = np.flatnonzero(begins[:last - low])
-        rows = np.searchsorted(bounds, starts + low, "right") - 1
-        room = bounds[rows + 1] - low - starts
-        open_ = np.ones(len(starts), bool)
-        key = np.zeros(len(starts), np.uint64)
-        marks = np.empty((len(starts), len(LENGTHS)), np.int32)
-        for step in range(max(LENGTHS)):
-            letter = part[starts + step]
-            open_ &= (letter != 0) & (step < room)
-            key = key * np.uint64(256) + np.where(open_, letter, 0).astype(np.uint64)
-            if step + 1 in LENGTHS:
-                mixed = (key + np.uint64(step)) * np.uint64(0x9E3779B97F4A7C15)
-                marks[:, LENGTHS.index(step + 1)] = (mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
-        yield rows, marks
+        places, codes = characters(data[first:last + 4 * ahead])
+        places = np.append(places + first, np.full(ahead, bounds[-1]))
+        kind = np.append(kinds[codes], np.zeros(ahead, np.uint8))
+        codes = np.append(lower[codes], np.zeros(ahead, np.uint32)).astype(np.uint64)
+        own = int(np.searchsorted(places, last))
+        if not own:
+            continue
+        heads = np.searchsorted(places, bounds[np.searchsorted(bounds, first):np.searchsorted(bounds, last)])
+        # A sign belongs to the character before it, so it neither begins nor ends a word.
+        base = np.where(kind[:own] != SIGN, np.arange(1, own + 1), 0)
+        heads = heads[heads < own]
+        base[heads] = heads + 1
+        spaced = np.append(within, kind[:own] == SPACED)[np.maximum.accumulate(base)]
+        follows = np.append(within, spaced[:-1])
+        follows[heads] = False
+        within = spaced[-1]
+        for script, lengths in ((SPACED, LENGTHS), (DENSE, DENSE_LENGTHS)):
+            starts = np.flatnonzero((kind[:own] == script) & ~(follows & (script == SPACED)))
+            if not len(starts):
+                continue
+            rows = np.searchsorted(bounds, places[starts], "right") - 1
+            ends = bounds[rows + 1]
+            open_ = np.ones(len(starts), bool)
+            key = np.zeros(len(starts), np.uint64)
+            marks = np.empty((len(starts), len(lengths)), np.int32)
+            for step in range(max(lengths)):
+                here = starts + step
+                open_ &= ((kind[here] == script) | (kind[here] == SIGN)) & (places[here] < ends)
+                key = key * np.uint64(0xD6E8FEB86659FD93) + np.where(open_, codes[here], 0).astype(np.uint64)
+                if step + 1 in lengths:
+                    mixed = (key + np.uint64(step)) * np.uint64(0x9E3779B97F4A7C15)
+                    marks[:, lengths.index(step + 1)] = (mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
+            yield rows, marks
 
 
 def texts_by_mark(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

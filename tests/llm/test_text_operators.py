@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -24,6 +25,7 @@ from ctrflow.llm import (
     url_templates,
     vector_search,
 )
+from ctrflow.llm.text import byte_column
 from ctrflow.llm.tokens import Encoder, tokenizer_file
 from ctrflow.session import work_path
 
@@ -64,6 +66,35 @@ def test_toxic_texts_score_high(spark, prose, odd_docs):
     assert {r.score for r in toxicity.score_toxicity(docs, nothing).collect()} == {0.0}
 
 
+def test_toxic_words_are_found_beside_any_mark_and_without_spaces(spark, prose):
+    # The words and sentences are made up for the test.
+    bad = ["vexling", "\u6076\u8bcd", "\u0e0b\u0e27\u0e22\u0e21\u0e32\u0e01"]
+    signs = [chr(c) for c in range(0x4E00, 0x4E80)], [chr(c) for c in range(0x0E01, 0x0E0A)]
+    def text(i, word):
+        plain = prose(i, 20)
+        han, thai = ("".join(s[(i * 7 + k * k) % len(s)] for k in range(30)) for s in signs)
+        return f"{plain} {word} {plain}" if word.isascii() else (han if word == bad[1] else thai) + word + (han if word == bad[1] else thai)
+    rows = [(i, text(i, bad[i % 3]) if i % 2 else prose(i, 40) + text(i, bad[i % 3]).replace(bad[i % 3], "")) for i in range(600)]
+    model = toxicity.learn_toxicity(table(spark, rows), table(spark, [(i, i % 2) for i in range(600)], "doc_id long, toxic int"))
+    toxic = ["\u00a1vexling!", "\u201cvexling\u201d", "word\u2014vexling", "\u00ab\u00a0vexling\u00a0\u00bb", "\u2764\ufe0fvexling",
+             "\u4e00vexling\u4e00", text(1001, bad[1]), text(1002, bad[2])]
+    clean = [t.replace(b, "") for t in toxic for b in bad if b in t] + ["xvexling", "\u00e9vexling"]
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(table(spark, list(enumerate(toxic + clean))), model).collect()}
+    assert [found[i] for i in range(len(found))] == [1] * len(toxic) + [0] * len(clean)
+
+
+def test_word_marks_do_not_depend_on_blocks(monkeypatch):
+    texts = ["\u0301abc d\u0301ef", "", "\u4e00\u4e01abc\u0e01\u0e34x", "\u00e9t\u00e9 \U0001F600\ufe0fword", "abcdefghijkl", "m"]
+    data, bounds = byte_column(pa.array(texts))
+    def marks():
+        return sorted((row, *found) for rows, all_ in toxicity.word_marks(data, bounds) for row, found in zip(rows.tolist(), all_.tolist()))
+    whole = marks()
+    assert Counter(row for row, *_ in whole) == {0: 2, 2: 5, 3: 2, 4: 1, 5: 1}
+    for size in (1, 2, 3, 5, 7):
+        monkeypatch.setattr(toxicity, "BLOCK", size)
+        assert marks() == whole
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://A.Example.com/en/5?x", "https://www.example.com/en/1", "http://b.net/es/2#t", "http://b.net/xx/3",
             "http://x.com", "no scheme", None, "http://notcom/en/"]
