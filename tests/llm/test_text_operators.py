@@ -105,6 +105,17 @@ def test_urls_follow_the_longest_rule(spark):
     assert {r.verdict for r in found.values()} <= {"allow", "block"}
 
 
+def test_pages_without_a_rule_do_not_inherit_blocks(spark):
+    rules = [("block", "net", "/es/"), ("block", "net", "/7/"), ("block", "net", "/part3/bad/")]
+    ruled = [f"http://a.net/{start}/{i}" for start in ("es", "7", "part3/bad") for i in range(30)]
+    free = [f"http://a.net/part{i}/{k}" for i in range(40) for k in ("1", "bad/2", "es/x")] + ["http://a.net/8/1", "http://a.net/es"]
+    found = {r.page_id: r for r in url_templates.judge_urls(
+        table(spark, list(enumerate(ruled + free)), "page_id long, url string"), rules).collect()}
+    want = ["block" if r in ruled or "/part3/bad/" in r else "allow" for r in ruled + free]
+    assert [found[i].verdict for i in range(len(found))] == want
+    assert len({found[i].template for i in range(len(ruled), len(found))}) < 20
+
+
 def plain_simhash(text: str) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
