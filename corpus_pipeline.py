@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the smallest doc_id of each group of near duplicates."""
+    """Keeps one row of each group of near duplicates, that with the smallest doc_id."""
     return near_duplicates.keep_one_of_each(docs, shingle=4, distance=4)
 
 

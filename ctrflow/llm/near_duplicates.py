@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ctrflow.llm.components import connected_components
 from ctrflow.llm.text import add_columns, byte_column, read_table
+from ctrflow.session import work_path
 
 SEED = 42
 FANOUT = 16
@@ -216,12 +217,19 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4)
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` without the rows whose group of near duplicates has a smaller doc_id.
+    """``docs`` with one row of each group of near duplicates: that with the smallest doc_id.
 
-    Rows that repeat a doc_id share its fate; rows without one stay.
+    Rows are told apart by a number of their own, which is stored with them,
+    so one row also stays of those that share a doc_id or have none.
     """
-    spare = group_near_duplicates(docs, shingle, distance).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    path = work_path(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, distance) \
+        .select(F.col("doc_id").alias("_row"), "component_id")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

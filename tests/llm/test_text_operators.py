@@ -139,6 +139,13 @@ def test_near_duplicates_equal_brute_force(spark, prose, odd_docs):
     assert kept.columns == odd_docs.columns and kept.filter("doc_id is null").count() == 1
 
 
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark, prose):
+    rows = [(7, prose(1, 60))] * 3 + [(None, prose(2, 60))] * 3 + [(None, prose(3, 60)), (9, prose(3, 60)), (8, prose(3, 60)), (8, prose(4, 60))]
+    kept = near_duplicates.keep_one_of_each(table(spark, rows))
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[3], rows[8], rows[9]])
+    assert {r.n_removed for r in repeats.remove_repeats(kept).collect()} == {0}
+
+
 def test_crowded_groups_are_parted_without_losing_links(spark):
     base = 0x0123456789ABCDEF
     rows = [(base ^ (1 << i % 50) ^ (1 << (i * 7) % 50), i) for i in range(300)]
