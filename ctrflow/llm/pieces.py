@@ -3,7 +3,9 @@
 Each distinct word of a corpus is cut into all substrings that could be a
 piece. A join with the vocabulary leaves the lattice's edges, which are
 grouped by word, and a fold over them keeps the likeliest way to each place
-(Viterbi). Texts then take their ids from the table of solved words.
+(Viterbi). Texts then take their ids from the table of solved words. Words of
+over ``LONGEST_JOINED`` characters are too long for the join and seldom occur
+twice; they are solved one by one, over their whole length.
 
 Pieces are scored by how early they stand in the vocabulary, as Zipf's law
 has it, since merge-based vocabularies hold ranks and no probabilities. The
@@ -12,6 +14,7 @@ likeliest pieces can differ from those that replaying the merges would give.
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
@@ -23,11 +26,12 @@ from ctrflow.llm.text import read_table
 from ctrflow.llm.tokens import tokenizer_file
 
 EDGE = "▁"
-# A word starts with the space before it; a run of over 200 characters is cut into stretches.
-SPACES = " {1,200}(?= [^ ])| {1,200}"
-WORDS = " ?[^ ]{1,200}|" + SPACES
+# A word starts with the space before it.
+SPACES = " +(?= [^ ])| +"
+WORDS = " ?[^ ]+|" + SPACES
 LETTERS = "A-Za-z\u00C0-\u024F"
-LETTER_WORDS = f" ?[{LETTERS}]{{1,200}}| ?[^ {LETTERS}]{{1,200}}|" + SPACES
+LETTER_WORDS = f" ?[{LETTERS}]+| ?[^ {LETTERS}]+|" + SPACES
+LONGEST_JOINED = 200
 # Log chances: what each piece costs besides its rank, and a character spelled in bytes.
 PER_PIECE, BYTE_SCORE = 2.3, -60.0
 SPELLED = 1 << 30
@@ -74,6 +78,28 @@ def utf8_ids(code: Column, zero: int) -> Column:
         .otherwise(F.array(F.shiftright(code, 18) + 0xF0 + zero, tail(12), tail(6), tail(0)))
 
 
+def solve_long_word(word: str, pieces: dict[str, int], longest: int, zero: int) -> list[int]:
+    """The ids that ``solve_words`` would give a word of any length; ``pieces`` has no piece of over ``longest`` characters."""
+    scores, steps = [0.0], [(0, 0)]
+    for end in range(1, len(word) + 1):
+        best, step = -math.inf, (0, 0)
+        for start in range(max(0, end - longest), end):
+            piece = pieces.get(word[start:end], -1)
+            if piece < 0 and end - start > 1:
+                continue
+            score = scores[start] + (BYTE_SCORE if piece < 0 else -math.log(piece + 1.0) - PER_PIECE)
+            if score > best:
+                best, step = score, (start, piece)
+        scores.append(best)
+        steps.append(step)
+    ids, end = [], len(word)
+    while end:
+        start, piece = steps[end]
+        ids += [piece] if piece >= 0 else [zero + byte for byte in reversed(word[start:end].encode())]
+        end = start
+    return ids[::-1]
+
+
 def solve_words(words: DataFrame, model: bytes) -> DataFrame:
     """(word, ids) of distinct ``words``. A character without a piece becomes its UTF-8 bytes' pieces.
 
@@ -120,9 +146,10 @@ def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 23) -> D
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + total // part_bytes
     docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
-    pattern = word_pattern(vocabulary(model))
+    pieces, zero = vocabulary(model), first_byte(model)
+    pattern, longest = word_pattern(pieces), max(len(p[0]) for p in pieces)
     needed = docs.filter("text != ''").select("part", F.explode(words_of(F.col("text"), pattern)).alias("word")) \
-        .distinct().repartition("word")
+        .filter(F.length("word") <= LONGEST_JOINED).distinct().repartition("word")
     # With the same columns as the join's side, the distinct words come from the same shuffle.
     words = needed.groupBy("word").agg(F.max("part").alias("last_part")).filter("last_part >= 0").select("word")
     solved = needed.join(solve_words(words, model), "word").select(F.col("part").alias("to_part"), "word", "ids")
@@ -131,8 +158,14 @@ def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 23) -> D
         ids = words.column("ids").combine_chunks()
         flat, cuts = ids.values.to_numpy(), ids.offsets.to_numpy()
         known = {w: flat[a:b].tobytes() for w, a, b in zip(words.column("word").to_pylist(), cuts[:-1], cuts[1:])}
-        split = re.compile(pattern).findall
-        found = [b"".join(map(known.__getitem__, split(" " + t))) if t else b"" for t in texts.column("text").to_pylist()]
+        split, table = re.compile(pattern).findall, dict(reversed(pieces))
+
+        def ids_of(word: str) -> bytes:
+            if word not in known:
+                known[word] = np.array(solve_long_word(word, table, longest, zero), np.int32).tobytes()
+            return known[word]
+
+        found = [b"".join(map(ids_of, split(" " + t))) if t else b"" for t in texts.column("text").to_pylist()]
         ends = np.cumsum([0] + [len(f) // 4 for f in found])
         listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
         return pa.table([texts.column("doc_id"), texts.column("text"), listed], names=["doc_id", "text", "ids"])

@@ -250,6 +250,17 @@ def test_piece_ids_restore_their_text(spark, tokenizer, odd_docs, prose):
     assert len(found) == docs.count() and all(r.decoded == r.text for r in found)
 
 
+def test_long_words_take_the_best_way_over_their_whole_length(spark, tokenizer):
+    model = tokenizer_file("piece_bpe_32k.model")[1]
+    known, zero = pieces.vocabulary(model), pieces.first_byte(model)
+    def best(word):
+        return pieces.solve_long_word(word, dict(known), max(len(p) for p, _ in known), zero)
+    texts = ["information" * 40, "=" * 777, "short", "\U0001F600\u6f22" * 9]
+    found = {r.doc_id: r.ids for r in pieces.encode_pieces(table(spark, list(enumerate(texts))), model, part_bytes=100).collect()}
+    assert [found[i] for i in range(4)] == [best(" " + t) for t in texts]
+    assert found[0] != best(" " + texts[0][:200]) + best(texts[0][200:400]) + best(texts[0][400:])
+
+
 def test_search_finds_the_nearest(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(600)]
