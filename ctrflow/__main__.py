@@ -21,6 +21,7 @@ JOB_MODULES = [
     "ctrflow.plans.windowed", "ctrflow.plans.messages", "ctrflow.plans.traffic",
     "ctrflow.plans.offsets", "ctrflow.plans.matching", "ctrflow.plans.decayed",
     "ctrflow.streaming.windowed", "ctrflow.streaming.decayed", "ctrflow.streaming.merge",
+    "ctrflow.streaming.attribution", "ctrflow.streaming.live",
 ]
 JOB_ALIASES = {"ewma_latest": ("ctrflow.plans.decayed", "ewma_latest_by_ad")}
 

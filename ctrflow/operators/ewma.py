@@ -27,7 +27,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_EXPONENT = 100.0
@@ -97,6 +97,48 @@ def ewma_series(df: DataFrame, key: str | Sequence[str], index: str, x: str,
     return out
 
 
+def ewma_by_time(df: DataFrame, key: str, index: str, time: str, x: str, alpha: float,
+                 block_rows: int = 100_000) -> DataFrame:
+    """Adds ``click_ma`` and ``impression_ma``, whose weights fade per second of ``time``.
+
+    With ``d`` seconds since the key's previous row, a value is
+    ``alpha * x + (1 - alpha)**d * previous``, so each earlier row counts
+    ``exp(-lam * (t - t_j))``. Time is cut into spans over which weights shrink by
+    ``e**-100``, and a span's rows into blocks of ``block_rows`` by their
+    place in the series, ``index``. A row adds up its own block, the earlier
+    blocks of its span (one row each) and the ends of the spans before it.
+    A busy key thus has as many tasks as blocks, however little time they cover.
+    """
+    lam, _, _ = block_plan(alpha)
+    span_us = int(BLOCK_EXPONENT / lam * 1e6)
+    spans = math.ceil(SMALLEST_EXPONENT / BLOCK_EXPONENT)
+    at = F.unix_micros(time)
+    since = F.pmod(at, F.lit(span_us))
+    frame = (df.withColumn("_span", ((at - since) / span_us).cast("bigint"))
+             .withColumn("_blk", ((F.col(index) - 1) / block_rows).cast("bigint"))
+             .withColumn("_age", since / 1e6 * lam))
+    xc = F.col(x).cast("double")
+    grown = {"_c": xc * F.exp("_age"), "_i": (F.lit(1.0) - xc) * F.exp("_age")}
+    running = Window.partitionBy(key, "_span", "_blk").orderBy(index).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = frame.select("*", *[F.sum(v).over(running).alias(f"{n}_here") for n, v in grown.items()])
+
+    blocks = frame.groupBy(key, "_span", "_blk").agg(*[F.sum(v).alias(n) for n, v in grown.items()])
+    earlier = Window.partitionBy(key, "_span").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select(key, "_span", "_blk", *[F.coalesce(F.sum(n).over(earlier), F.lit(0.0)).alias(f"{n}_before") for n in grown])
+    carry = (blocks.groupBy(key, "_span").agg(*[F.sum(n).alias(n) for n in grown])
+             .select("*", F.explode(F.sequence(F.lit(1), F.lit(spans))).alias("_later"))
+             .groupBy(key, (F.col("_span") + F.col("_later")).alias("_span"))
+             .agg(*[F.sum(F.col(n) * F.exp(F.col("_later") * (-span_us / 1e6 * lam))).alias(f"{n}_carried") for n in grown]))
+
+    def average(name: str) -> Column:
+        total = F.col(f"{name}_here") + F.col(f"{name}_before") + F.coalesce(f"{name}_carried", F.lit(0.0))
+        return F.lit(alpha) * F.exp(-F.col("_age")) * total
+
+    return (scanned.join(before, [key, "_span", "_blk"]).join(carry, [key, "_span"], "left")
+            .withColumns({"click_ma": average("_c"), "impression_ma": average("_i")})
+            .drop("_span", "_blk", "_age", *[f"{n}_{part}" for n in grown for part in ("here", "before", "carried")]))
+
+
 def ewma_latest(df: DataFrame, key: str, age: str, x: str, alphas: Sequence[float]) -> DataFrame:
     """Final averages per key and alpha from each row's ``age`` (1 = last row).
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ctrflow.functions.hashing import DEFAULT_BITS, DEFAULT_HASHES, filter_positions, shard_of
@@ -205,6 +205,46 @@ def clicked_impressions(ev: DataFrame, max_delay_s: int = 20) -> DataFrame:
     return found.withColumn("clicked", F.col("_click_us").isNotNull()).drop("_click_us")
 
 
+def in_delay_windows(at: str, max_delay_s: int) -> Column:
+    """The two windows that hold an event at the time ``at``, each of twice the delay.
+
+    The first half of a window holds the impressions that are settled in it;
+    the clicks and later impressions that bear on them lie in the whole window.
+    """
+    return F.window(at, f"{2 * max_delay_s} seconds", f"{max_delay_s} seconds")
+
+
+def credit_clicks(placed: DataFrame, max_delay_s: int = 20) -> DataFrame:
+    """One row per impression: its columns, ``clicks`` credited to it and ``first_click_ts``.
+
+    A click goes to the latest impression of its user and ad that is at most
+    ``max_delay_s`` older; of several at one time, to that with the smallest
+    partition and offset. ``placed`` holds the events (identity, ts,
+    ``at``, user_id, ad_id, kind) once in each of the windows of
+    :func:`in_delay_windows`, in the column ``window``. ``at`` is the event time or, where that is
+    missing and so nothing matches, any other.
+
+    A group is one user's and ad's events in one window, so no group grows
+    with the length of the run, and both steps share its shuffle.
+    """
+    group = ["window", "user_id", "ad_id"]
+    is_click = F.col("kind") == "click"
+    # Of equally late impressions, the one to choose comes last, right before the clicks.
+    so_far = Window.partitionBy(*group).orderBy("ts", is_click, F.col("kafka_partition").desc(), F.col("kafka_offset").desc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = F.struct(*IDENTITY, "ts")
+    latest = F.last(F.when(~is_click & F.col("ts").isNotNull(), own), ignorenulls=True).over(so_far)
+    near = F.unix_micros("ts") - F.unix_micros("_to.ts") <= max_delay_s * MICROS
+    credited = placed.where(~is_click | F.col("ts").isNotNull()).withColumn("_latest", latest) \
+        .withColumn("_to", F.when(is_click, F.col("_latest")).otherwise(own)).where(~is_click | near)
+    settled = ~is_click & (F.unix_micros("at") < F.unix_micros("window.start") + max_delay_s * MICROS)
+    return (credited.groupBy(*group, *[F.col(f"_to.{c}").alias(c) for c in [*IDENTITY, "ts"]])
+            .agg(F.count_if(is_click).alias("clicks"), F.min(F.when(is_click, credited["ts"])).alias("first_click_ts"),
+                 F.bool_or(settled).alias("_settled"))
+            .where("_settled")
+            .select(*IDENTITY, "ts", "user_id", "ad_id", "clicks", "first_click_ts"))
+
+
 def bloom_flags(ev: DataFrame, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES,
                 shards: int | None = None, order: Sequence[str] = ARRIVAL_ORDER,
                 user: str = "user_id", candidates: DataFrame | None = None,
@@ -246,6 +286,32 @@ def bloom_flags(ev: DataFrame, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_H
     return flagged
 
 
+def rotating_bloom_flags(numbered: DataFrame, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES,
+                         user: str = "user_id") -> tuple[DataFrame, DataFrame]:
+    """Seen-before flags by filters that take turns, and how full each one got.
+
+    ``numbered`` events have a unique ``number`` and the ``generation`` whose
+    filter they enter. An event is ``seen`` when all its positions were set
+    by earlier events of its generation, or all by the generation before.
+    As with one filter, an event adds to its own filter exactly when it is
+    the first to set one of its positions, which only a user's first event of
+    the generation can be. So only those few are held against the filter before.
+    """
+    firsts = numbered.groupBy("generation", user).agg(F.min("number").alias("number"))
+    positioned = firsts.select("generation", "number", F.explode(F.array_distinct(
+        filter_positions(F.col(user), bits, hashes))).alias("position"))
+    setters = positioned.groupBy("generation", "position").agg(F.min("number").alias("number"))
+    previous = setters.select((F.col("generation") + 1).alias("generation"), "position", F.lit(True).alias("_was_set"))
+    unseen = (positioned.join(setters.select("number").distinct(), "number", "left_semi")
+              .join(previous, ["generation", "position"], "left")
+              .groupBy("number").agg(F.bool_and(F.col("_was_set").isNotNull()).alias("_known"))
+              .where(~F.col("_known")).select("number", F.lit(True).alias("_unseen")))
+    flagged = numbered.join(unseen, "number", "left").withColumn("seen", F.col("_unseen").isNull()).drop("_unseen")
+    fill = setters.groupBy("generation").agg(F.count("*").alias("bits_set")) \
+        .withColumn("fill", F.col("bits_set") / F.lit(float(bits)))
+    return flagged, fill
+
+
 def first_position_times(ev: DataFrame, time_col: str = "logged_at", bits: int = DEFAULT_BITS,
                          hashes: int = DEFAULT_HASHES, user: str = "user_id") -> DataFrame:
     """Each filter position with the time it was first set.

@@ -14,14 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ctrflow.functions.hashing import DEFAULT_BITS, DEFAULT_HASHES
+from ctrflow.functions.hashing import DEFAULT_BITS, DEFAULT_CAPACITY, DEFAULT_HASHES
 from ctrflow.functions.rates import report_line
-from ctrflow.operators.ewma import decayed_rate, ewma_latest, ewma_series
+from ctrflow.operators.ewma import decayed_rate, ewma_by_time, ewma_latest, ewma_series
 from ctrflow.operators.matching import (bloom_flags, interval_outcomes, outcomes_from_flags,
-                                        seen_flags)
+                                        rotating_bloom_flags, seen_flags)
 from ctrflow.operators.ordering import ordered_index
 from ctrflow.plans.common import event_rows, events
 from ctrflow.plans.matching import MATCH_EVENT_COLUMNS, hour_bounds, hours_between, seen_outcomes
+from ctrflow.session import work_path
 from ctrflow.sources.topics import ARRIVAL_ORDER, IDENTITY
 
 ALPHA = 0.001
@@ -99,6 +100,36 @@ def decayed_ctr_bloom(spark: SparkSession, folder: str, alpha: float = ALPHA,
     return decayed_series(outcomes, alpha).select(*SERIES_COLUMNS)
 
 
+def decayed_ctr_bloom_rotating(spark: SparkSession, folder: str, alpha: float = ALPHA, capacity: int = DEFAULT_CAPACITY,
+                               bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES,
+                               fill_table: str | None = None) -> DataFrame:
+    """Decayed CTR for endless runs: a new Bloom filter starts every ``capacity`` events.
+
+    Only the current filter and the one before are asked, so their error
+    stays that of a filter of ``capacity`` events, and users are forgotten
+    after one to two generations. Each filter's share of bits set is written
+    to ``fill_table``, by default a new folder under the checkpoint folder.
+    """
+    numbered = ordered_index(events(spark, folder, MATCH_EVENT_COLUMNS), ARRIVAL_ORDER, name="number")
+    numbered = numbered.withColumn("generation", ((F.col("number") - 1) / capacity).cast("bigint"))
+    flagged, fill = rotating_bloom_flags(numbered, bits, hashes)
+    fill.write.mode("overwrite").parquet(fill_table or work_path(spark, "filter-fill"))
+    return decayed_series(outcomes_from_flags(flagged), alpha) \
+        .select(*IDENTITY, "logged_at", "generation", "ad_id", "clicked", "n", "click_ma", "impression_ma", "ctr")
+
+
+def decayed_ctr_by_time(spark: SparkSession, folder: str, alpha: float = ALPHA) -> DataFrame:
+    """Decayed CTR whose weights fade per second of event time rather than per outcome.
+
+    Busy and quiet ads then look back over the same stretch of time.
+    """
+    order = ["ts", *IDENTITY]
+    ev = events(spark, folder, MATCH_EVENT_COLUMNS).where(F.col("ts").isNotNull())
+    numbered = ordered_index(outcomes_from_flags(seen_flags(ev, order=order)), [*order, "clicked"], group=["ad_id"], name="n")
+    series = ewma_by_time(numbered.withColumn("_x", F.col("clicked").cast("double")), "ad_id", "n", "ts", "_x", alpha)
+    return series.select(*IDENTITY, "ts", "ad_id", "clicked", "click_ma", "impression_ma", decayed_rate().alias("ctr"))
+
+
 def decayed_ctr_hourly_snapshot(spark: SparkSession, folder: str, alpha: float = ALPHA) -> DataFrame:
     """Each ad's latest decayed values at every hour boundary of arrival time."""
     series = decayed_series(seen_outcomes(spark, folder), alpha)
