@@ -20,6 +20,7 @@ from ctrflow.sources.sinks import write_lines, write_table
 JOB_MODULES = [
     "ctrflow.plans.windowed", "ctrflow.plans.messages", "ctrflow.plans.traffic",
     "ctrflow.plans.offsets", "ctrflow.plans.matching", "ctrflow.plans.decayed",
+    "ctrflow.plans.daily", "ctrflow.plans.prediction",
     "ctrflow.streaming.windowed", "ctrflow.streaming.decayed", "ctrflow.streaming.merge",
     "ctrflow.streaming.attribution", "ctrflow.streaming.live",
 ]

@@ -10,7 +10,9 @@ from ctrflow.functions.rates import click_rate
 from ctrflow.operators.matching import (bloom_flags, click_delays, clicked_impressions,
                                         first_position_times, interval_clicks, interval_outcomes,
                                         outcomes_from_flags, seen_flags, seen_within_flags)
-from ctrflow.plans.common import MESSAGES_AND_EVENTS_SQL, event_rows, events
+from ctrflow.operators.messages import parsed
+from ctrflow.operators.ordering import ordered_index
+from ctrflow.plans.common import MESSAGES_AND_EVENTS_SQL, event_rows, events, raw_messages
 from ctrflow.sources.topics import ARRIVAL_ORDER, IDENTITY
 
 MATCH_EVENT_COLUMNS = [*IDENTITY, "ts", "logged_at", "user_id", "ad_id", "kind"]
@@ -93,6 +95,23 @@ def unique_click_ctr_interval(spark: SparkSession, folder: str, max_delay_s: int
                          low.alias("ctr_low"), high.alias("ctr_high"))
 
 
+def ctr_by_exposure(spark: SparkSession, folder: str, max_delay_s: int = MAX_DELAY_S) -> DataFrame:
+    """Impressions and clicked impressions by how often the user had been shown the ad.
+
+    The first impression of an ad to a user is exposure 1, and so on by event
+    time. A message sent again at another offset was seen once. Unknown users
+    (empty ids) and impressions without a time take no part. Numbers come from
+    a range-partitioned order, so a robot that sees one ad all day does not
+    gather in one task.
+    """
+    known = parsed(raw_messages(spark, folder)).where(F.col("reason").isNull() & (F.col("user_id") != "") & F.col("ts").isNotNull())
+    once = known.select("topic", "kafka_partition", "ts", "value", "user_id", "ad_id", "kind").distinct()
+    shown = clicked_impressions(once.drop("value"), max_delay_s).select("user_id", "ad_id", "ts", "clicked")
+    return (ordered_index(shown, ["ts"], group=["user_id", "ad_id"], name="exposure").groupBy("exposure")
+            .agg(F.count("*").alias("impressions"), F.count_if("clicked").alias("clicked_impressions"))
+            .withColumn("ctr", click_rate(F.col("clicked_impressions"), F.col("impressions"))))
+
+
 def click_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per whole second of delay since the latest matching impression."""
     clicks = click_delays(events(spark, folder, MATCH_EVENT_COLUMNS))
@@ -297,6 +316,21 @@ SELECT i.ad_id, count(*) AS impressions,
 FROM events i WHERE i.kind = 'impression' GROUP BY i.ad_id
 """
 
+CTR_BY_EXPOSURE_SQL = MESSAGES_AND_EVENTS_SQL + """
+, shown AS (
+  SELECT DISTINCT topic, kafka_partition, ts, value, parts[1] AS user_id, parts[2] AS ad_id
+  FROM fields WHERE kind = 'impression' AND text IS NOT NULL AND len(parts) >= 2 AND parts[1] <> '' AND ts IS NOT NULL
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, ad_id ORDER BY ts) AS exposure,
+         EXISTS (SELECT 1 FROM events c WHERE c.kind = 'click' AND c.user_id = s.user_id AND c.ad_id = s.ad_id
+                   AND s.ts <= c.ts AND c.ts <= s.ts + INTERVAL 20 SECOND) AS clicked
+  FROM shown s
+)
+SELECT exposure, count(*) AS impressions, count(*) FILTER (WHERE clicked) AS clicked_impressions,
+       clicked_impressions / impressions AS ctr
+FROM numbered GROUP BY exposure
+"""
+
 UNIQUE_CLICK_CTR_INTERVAL_SQL = "WITH shares AS (" + UNIQUE_CLICK_CTR_SQL.strip() + """
 )
 SELECT ad_id, impressions, clicked_impressions, ctr,

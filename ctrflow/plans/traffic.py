@@ -55,9 +55,13 @@ def top_ads_by_ctr(spark: SparkSession, folder: str, k: int = 20,
 
 def ad_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Impressions, clicks, distinct users and CTR per ad and UTC day."""
+    return daily_totals(events(spark, folder, ["ts", "user_id", "ad_id", "kind"]))
+
+
+def daily_totals(ev: DataFrame) -> DataFrame:
+    """The daily summary of an event table; events without a time belong to no day."""
     imp, clk = indicator_columns()
-    ev = events(spark, folder, ["ts", "user_id", "ad_id", "kind"]).where(F.col("ts").isNotNull())
-    return (ev.groupBy(F.to_date("ts").alias("day"), "ad_id")
+    return (ev.where(F.col("ts").isNotNull()).groupBy(F.to_date("ts").alias("day"), "ad_id")
             .agg(F.sum(imp).cast("bigint").alias("impressions"),
                  F.sum(clk).cast("bigint").alias("clicks"),
                  F.countDistinct("user_id").alias("users"))

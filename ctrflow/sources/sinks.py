@@ -10,8 +10,11 @@ from ctrflow.functions.records import join_payload
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
-    """Write a result as a parquet table, optionally partitioned."""
-    writer = df.write.mode(mode)
+    """Write a result as a parquet table, optionally partitioned.
+
+    Overwriting replaces the whole table, also partitions that ``df`` lacks.
+    """
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
