@@ -14,8 +14,10 @@ likeliest pieces can differ from those that replaying the merges would give.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ LONGEST_JOINED = 200
 # Log chances: what each piece costs besides its rank, and a character spelled in bytes.
 PER_PIECE, BYTE_SCORE = 2.3, -60.0
 SPELLED = 1 << 30
+GROUP = 256
 
 
 def vocabulary(model: bytes) -> list[tuple[str, int]]:
@@ -110,8 +113,10 @@ def solve_words(words: DataFrame, model: bytes) -> DataFrame:
     longest = max(len(p[0]) for p in pieces)
     table = F.broadcast(words.sparkSession.createDataFrame(pieces, "piece string, id int"))
     size = F.length("word")
-    edges = words.select("word", F.explode(F.sequence(F.lit(1), size)).alias("start")) \
-        .select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1))).alias("length")) \
+    # Numbered words keep their edges in order, so that grouping them has nothing to sort.
+    edges = words.withColumn("number", F.monotonically_increasing_id()) \
+        .select("number", "word", F.explode(F.sequence(F.lit(1), size)).alias("start")) \
+        .select("number", "word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1))).alias("length")) \
         .withColumn("piece", F.substring("word", F.col("start"), F.col("length"))) \
         .join(table, "piece", "left").filter((F.col("length") == 1) | F.col("id").isNotNull())
     edge = F.shiftleft((F.col("start") + F.col("length")).cast("long"), 40) + F.shiftleft(F.col("start").cast("long"), 32) \
@@ -128,33 +133,73 @@ def solve_words(words: DataFrame, model: bytes) -> DataFrame:
                   F.concat(F.slice(ways, F.lit(1), to - 1), F.array(way))).otherwise(ways)
 
     start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    solved = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges")) \
+    solved = edges.groupBy("number", "word").agg(F.sort_array(F.collect_list(edge)).alias("edges")) \
         .select("word", F.aggregate("edges", start, follow, lambda ways: F.element_at(ways, F.lit(-1))["ids"]).alias("ids"))
     zero = first_byte(model)
     spelled = F.flatten(F.transform("ids", lambda i: F.when(i < SPELLED, F.array(i)).otherwise(utf8_ids(i - SPELLED, zero))))
     return solved.select("word", F.when(F.exists("ids", lambda i: i >= SPELLED), spelled).otherwise(F.col("ids")).alias("ids"))
 
 
-def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 23) -> DataFrame:
+def pack_texts(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of about ``block_bytes`` of text in the order of the rows, compressed, under a digest of their content."""
+    waiting, held = [], 0
+
+    def packed() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, waiting[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            for rows in waiting:
+                out.write_batch(rows)
+        block = sink.getvalue().to_pybytes()
+        name = int.from_bytes(hashlib.blake2b(block, digest_size=8).digest(), "little", signed=True)
+        return pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array([block], pa.binary())], names=["block", "texts"])
+
+    for batch in batches:
+        for first in range(0, batch.num_rows, GROUP):
+            waiting.append(batch.slice(first, GROUP))
+            held += waiting[-1].nbytes
+            if held >= block_bytes:
+                yield packed()
+                waiting, held = [], 0
+    if waiting:
+        yield packed()
+
+
+def texts_in(blocks: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The rows of ``blocks``, some at a time."""
+    for block in blocks:
+        yield from pa.ipc.open_stream(block.as_buffer())
+
+
+def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 1 << 23) -> DataFrame:
     """(doc_id, text, ids) per row of ``docs``; a null text is empty and has no ids.
 
-    Texts are dealt to parts of about ``part_bytes``. A part gets each of its
-    words once, so a word is sent to every part at most, however common.
+    Texts are packed where they are read and shuffled once, compressed. A
+    block tells each of its words once and gets it back solved, so a word is
+    sent to every block at most, however common.
     """
-    text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"))
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + total // part_bytes
-    docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
     pieces, zero = vocabulary(model), first_byte(model)
     pattern, longest = word_pattern(pieces), max(len(p[0]) for p in pieces)
-    needed = docs.filter("text != ''").select("part", F.explode(words_of(F.col("text"), pattern)).alias("word")) \
-        .filter(F.length("word") <= LONGEST_JOINED).distinct().repartition("word")
+
+    def words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = re.compile(pattern).findall
+        for batch in batches:
+            for name, block in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = set()
+                for rows in texts_in([block]):
+                    for text in rows.column(1).to_pylist():
+                        found.update(split(" " + text) if text else ())
+                words = pa.array((w for w in found if len(w) <= LONGEST_JOINED), pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(words), pa.int64()), words], names=["to_block", "word"])
+
+    # Both uses of the blocks read the same shuffle.
+    blocks = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
+        .mapInArrow(lambda batches: pack_texts(batches, block_bytes), "block long, texts binary").repartition("block")
+    needed = blocks.mapInArrow(words_in, "to_block long, word string").repartition("word")
     # With the same columns as the join's side, the distinct words come from the same shuffle.
-    words = needed.groupBy("word").agg(F.max("part").alias("last_part")).filter("last_part >= 0").select("word")
-    solved = needed.join(solve_words(words, model), "word").select(F.col("part").alias("to_part"), "word", "ids")
+    words = needed.groupBy("word").agg(F.max("to_block").alias("last")).filter("last is not null").select("word")
+    solved = needed.join(solve_words(words, model), "word").select("to_block", "word", "ids")
 
-    def fill(texts: pa.Table, words: pa.Table) -> pa.Table:
+    def fill(blocks: pa.Table, words: pa.Table) -> pa.Table:
         ids = words.column("ids").combine_chunks()
         flat, cuts = ids.values.to_numpy(), ids.offsets.to_numpy()
         known = {w: flat[a:b].tobytes() for w, a, b in zip(words.column("word").to_pylist(), cuts[:-1], cuts[1:])}
@@ -165,12 +210,15 @@ def encode_pieces(docs: DataFrame, model: bytes, part_bytes: int = 1 << 23) -> D
                 known[word] = np.array(solve_long_word(word, table, longest, zero), np.int32).tobytes()
             return known[word]
 
-        found = [b"".join(map(ids_of, split(" " + t))) if t else b"" for t in texts.column("text").to_pylist()]
-        ends = np.cumsum([0] + [len(f) // 4 for f in found])
-        listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
-        return pa.table([texts.column("doc_id"), texts.column("text"), listed], names=["doc_id", "text", "ids"])
+        made = []
+        for rows in texts_in(blocks.column("texts")):
+            found = [b"".join(map(ids_of, split(" " + t))) if t else b"" for t in rows.column(1).to_pylist()]
+            ends = np.cumsum([0] + [len(f) // 4 for f in found])
+            listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            made.append(pa.RecordBatch.from_arrays([*rows.columns, listed], names=["doc_id", "text", "ids"]))
+        return pa.Table.from_batches(made)
 
-    return docs.groupBy("part").cogroup(solved.groupBy("to_part")).applyInArrow(fill, "doc_id long, text string, ids array<int>")
+    return blocks.groupBy("block").cogroup(solved.groupBy("to_block")).applyInArrow(fill, "doc_id long, text string, ids array<int>")
 
 
 def decode_pieces(ids: DataFrame, model: bytes) -> DataFrame:

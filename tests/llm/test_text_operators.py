@@ -246,7 +246,7 @@ def test_piece_ids_restore_their_text(spark, tokenizer, odd_docs, prose):
     model = tokenizer_file("piece_bpe_32k.model")[1]
     docs = odd_docs.select("doc_id", "text").unionAll(table(spark, [(50, prose(1, 300)), (51, "▁ and  spaces "),
                                                                (52, " " * 450 + "x1,y" + "z" * 450)]))
-    found = pieces.decode_pieces(pieces.encode_pieces(docs, model, part_bytes=2000), model).collect()
+    found = pieces.decode_pieces(pieces.encode_pieces(docs, model, block_bytes=2000), model).collect()
     assert len(found) == docs.count() and all(r.decoded == r.text for r in found)
 
 
@@ -256,7 +256,7 @@ def test_long_words_take_the_best_way_over_their_whole_length(spark, tokenizer):
     def best(word):
         return pieces.solve_long_word(word, dict(known), max(len(p) for p, _ in known), zero)
     texts = ["information" * 40, "=" * 777, "short", "\U0001F600\u6f22" * 9]
-    found = {r.doc_id: r.ids for r in pieces.encode_pieces(table(spark, list(enumerate(texts))), model, part_bytes=100).collect()}
+    found = {r.doc_id: r.ids for r in pieces.encode_pieces(table(spark, list(enumerate(texts))), model, block_bytes=100).collect()}
     assert [found[i] for i in range(4)] == [best(" " + t) for t in texts]
     assert found[0] != best(" " + texts[0][:200]) + best(texts[0][200:400]) + best(texts[0][400:])
 
