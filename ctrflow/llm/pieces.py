@@ -37,7 +37,7 @@ LONGEST_JOINED = 200
 # Log chances: what each piece costs besides its rank, and a character spelled in bytes.
 PER_PIECE, BYTE_SCORE = 2.3, -60.0
 SPELLED = 1 << 30
-GROUP = 256
+GROUP, HELD_WORDS = 256, 500_000
 
 
 def vocabulary(model: bytes) -> list[tuple[str, int]]:
@@ -140,37 +140,63 @@ def solve_words(words: DataFrame, model: bytes) -> DataFrame:
     return solved.select("word", F.when(F.exists("ids", lambda i: i >= SPELLED), spelled).otherwise(F.col("ids")).alias("ids"))
 
 
-def pack_texts(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of about ``block_bytes`` of text in the order of the rows, compressed, under a digest of their content."""
-    waiting, held = [], 0
+def packed(rows: list[pa.RecordBatch]) -> bytes:
+    """``rows``, compressed; :func:`unpacked` gives them back."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        for batch in rows:
+            out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
 
-    def packed() -> pa.RecordBatch:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, waiting[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            for rows in waiting:
-                out.write_batch(rows)
-        block = sink.getvalue().to_pybytes()
-        name = int.from_bytes(hashlib.blake2b(block, digest_size=8).digest(), "little", signed=True)
-        return pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array([block], pa.binary())], names=["block", "texts"])
+def unpacked(column: pa.Array | pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+    """The rows in every value of a column of packed rows, some at a time."""
+    for value in column:
+        yield from pa.ipc.open_stream(value.as_buffer())
+
+
+def pack_texts(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of about ``block_bytes`` of text in the order of the rows, under a digest of their content."""
+    def block(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        texts = packed(rows)
+        name = int.from_bytes(hashlib.blake2b(texts, digest_size=8).digest(), "little", signed=True)
+        return pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array([texts], pa.binary())], names=["block", "texts"])
 
+    waiting, held = [], 0
     for batch in batches:
         for first in range(0, batch.num_rows, GROUP):
             waiting.append(batch.slice(first, GROUP))
             held += waiting[-1].nbytes
             if held >= block_bytes:
-                yield packed()
+                yield block(waiting)
                 waiting, held = [], 0
     if waiting:
-        yield packed()
+        yield block(waiting)
+
 
+def pack_solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Solved words (to_block, word, ids) packed by block, at most ``HELD_WORDS`` at a time."""
+    def by_block(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(rows).sort_by("to_block").combine_chunks()
+        names = table.column("to_block").to_numpy()
+        cuts = [*np.flatnonzero(np.diff(names, prepend=names[0] - 1)).tolist(), len(names)]
+        words = table.select(["word", "ids"])
+        parts = [packed(words.slice(a, b - a).to_batches()) for a, b in zip(cuts, cuts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(names[cuts[:-1]]), pa.array(parts, pa.binary())], names=["to_block", "words"])
 
-def texts_in(blocks: pa.Array) -> Iterator[pa.RecordBatch]:
-    """The rows of ``blocks``, some at a time."""
-    for block in blocks:
-        yield from pa.ipc.open_stream(block.as_buffer())
+    waiting, held = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            waiting.append(batch)
+            held += batch.num_rows
+        if held >= HELD_WORDS:
+            yield by_block(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield by_block(waiting)
 
 
-def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 1 << 23) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 1 << 24) -> DataFrame:
     """(doc_id, text, ids) per row of ``docs``; a null text is empty and has no ids.
 
     Texts are packed where they are read and shuffled once, compressed. A
@@ -185,24 +211,27 @@ def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 1 << 23) ->
         for batch in batches:
             for name, block in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = set()
-                for rows in texts_in([block]):
+                for rows in unpacked([block]):
                     for text in rows.column(1).to_pylist():
                         found.update(split(" " + text) if text else ())
                 words = pa.array((w for w in found if len(w) <= LONGEST_JOINED), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(words), pa.int64()), words], names=["to_block", "word"])
 
-    # Both uses of the blocks read the same shuffle.
+    # Both uses of the blocks read the same shuffle, and so do both uses of their
+    # words: columns without nulls need no filter that would set the two apart.
     blocks = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
         .mapInArrow(lambda batches: pack_texts(batches, block_bytes), "block long, texts binary").repartition("block")
-    needed = blocks.mapInArrow(words_in, "to_block long, word string").repartition("word")
-    # With the same columns as the join's side, the distinct words come from the same shuffle.
+    needed = blocks.mapInArrow(words_in, "to_block long not null, word string not null").repartition("word")
     words = needed.groupBy("word").agg(F.max("to_block").alias("last")).filter("last is not null").select("word")
-    solved = needed.join(solve_words(words, model), "word").select("to_block", "word", "ids")
+    solved = needed.join(solve_words(words, model), "word").select("to_block", "word", "ids") \
+        .mapInArrow(pack_solved, "to_block long, words binary")
 
     def fill(blocks: pa.Table, words: pa.Table) -> pa.Table:
-        ids = words.column("ids").combine_chunks()
-        flat, cuts = ids.values.to_numpy(), ids.offsets.to_numpy()
-        known = {w: flat[a:b].tobytes() for w, a, b in zip(words.column("word").to_pylist(), cuts[:-1], cuts[1:])}
+        known = {}
+        for rows in unpacked(words.column("words")):
+            ids = rows.column(1)
+            flat, cuts = ids.values.to_numpy(), ids.offsets.to_numpy()
+            known.update((w, flat[a:b].tobytes()) for w, a, b in zip(rows.column(0).to_pylist(), cuts[:-1], cuts[1:]))
         split, table = re.compile(pattern).findall, dict(reversed(pieces))
 
         def ids_of(word: str) -> bytes:
@@ -211,7 +240,7 @@ def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 1 << 23) ->
             return known[word]
 
         made = []
-        for rows in texts_in(blocks.column("texts")):
+        for rows in unpacked(blocks.column("texts")):
             found = [b"".join(map(ids_of, split(" " + t))) if t else b"" for t in rows.column(1).to_pylist()]
             ends = np.cumsum([0] + [len(f) // 4 for f in found])
             listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
