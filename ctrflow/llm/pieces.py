@@ -127,9 +127,10 @@ def solve_words(words: DataFrame, model: bytes) -> DataFrame:
         before = F.element_at(ways, F.shiftright(e, 32).bitwiseAND(F.lit(255)).cast("int"))
         piece = e.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
         score = F.when(piece < SPELLED, -F.log(piece + 1.0) - PER_PIECE).otherwise(F.lit(BYTE_SCORE))
-        way = F.struct((before["score"] + score).alias("score"), F.concat(before["ids"], F.array(piece)).alias("ids"))
+        total = before["score"] + score
+        way = F.struct(total.alias("score"), F.concat(before["ids"], F.array(piece)).alias("ids"))
         return F.when(F.size(ways) < to, F.concat(ways, F.array(way))) \
-            .when(way["score"] > F.element_at(ways, F.lit(-1))["score"],
+            .when(total > F.element_at(ways, F.lit(-1))["score"],
                   F.concat(F.slice(ways, F.lit(1), to - 1), F.array(way))).otherwise(ways)
 
     start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
@@ -245,6 +246,7 @@ def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 1 << 24) ->
             ends = np.cumsum([0] + [len(f) // 4 for f in found])
             listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
             made.append(pa.RecordBatch.from_arrays([*rows.columns, listed], names=["doc_id", "text", "ids"]))
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(made)
 
     return blocks.groupBy("block").cogroup(solved.groupBy("to_block")).applyInArrow(fill, "doc_id long, text string, ids array<int>")
