@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrflow.llm.text import ascii_lower, read_table
+from ctrflow.llm.text import ascii_lower, free_name, read_table
 
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -78,11 +78,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, broadcast
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the texts that hold a passage of a test item."""
+    """``docs`` without the texts that hold a passage of a test item. A null text is empty and stays."""
     content = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
     found = find_passages(docs.select(content.alias("doc_id"), "text"), items)
-    leaked = found.filter("n_hit > 0").select(F.col("doc_id").alias("_content")).distinct()
-    return docs.join(leaked, content == F.col("_content"), "left_anti")
+    name = free_name(docs, "_content")
+    leaked = found.filter("n_hit > 0").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(leaked, content == F.col(name), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

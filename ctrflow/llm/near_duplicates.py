@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ctrflow.llm.components import connected_components
-from ctrflow.llm.text import add_columns, byte_column, read_table
+from ctrflow.llm.text import add_columns, byte_column, free_name, read_table
 from ctrflow.session import work_path
 
 SEED = 42
@@ -222,14 +222,14 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
     Rows are told apart by a number of their own, which is stored with them,
     so one row also stays of those that share a doc_id or have none.
     """
-    path = work_path(docs.sparkSession, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    path, row = work_path(docs.sparkSession, "numbered"), free_name(docs, "_row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
-    groups = group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, distance) \
-        .select(F.col("doc_id").alias("_row"), "component_id")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id") \
-        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
-    return rows.join(first, "_row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
+    groups = group_near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle, distance) \
+        .select(F.col("doc_id").alias(row), "component_id")
+    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first")).select(f"first.{row}")
+    return rows.join(first, row, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ LONGEST_JOINED = 200
 # Log chances: what each piece costs besides its rank, and a character spelled in bytes.
 PER_PIECE, BYTE_SCORE = 2.3, -60.0
 SPELLED = 1 << 30
-GROUP, HELD_WORDS = 256, 500_000
+GROUP, HELD_WORDS = 256, 100_000
 
 
 def vocabulary(model: bytes) -> list[tuple[str, int]]:
@@ -197,7 +197,7 @@ def pack_solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield by_block(waiting)
 
 
-def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 1 << 24) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 3 << 22) -> DataFrame:
     """(doc_id, text, ids) per row of ``docs``; a null text is empty and has no ids.
 
     Texts are packed where they are read and shuffled once, compressed. A

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from ctrflow.llm.text import add_columns, byte_column, read_table
+from ctrflow.llm.text import add_columns, byte_column, free_name, read_table
 
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(7).integers(1, 1 << 62, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -278,6 +278,7 @@ def repeated_ranges(texts: DataFrame, size: int) -> DataFrame:
         .groupBy(F.col("text").alias("_found")).agg(F.collect_set("place").alias("_places"))
 
 
+HELPERS = {"_key", "_text", "_places", "_open", "_found"}
 CUT = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
 
 
@@ -288,6 +289,10 @@ def remove_repeats(docs: DataFrame, size: int = 200, keep: list[str] | None = No
     another. A null text is empty; a text shorter than a window stays whole.
     ``prefix`` goes before the three new names.
     """
+    # The steps below name columns of their own with an underscore; like names of ``docs`` wait under others.
+    given, aside = docs.columns, free_name(docs, "_aside")
+    waiting = {c: f"{aside}{i}" for i, c in enumerate(given) if c.lower() in HELPERS}
+    docs = docs.withColumnsRenamed(waiting)
     texts = docs.withColumn("_key", F.xxhash64(whole_text()))
     joined = texts.join(repeated_ranges(texts, size), F.col("_key") == F.col("_found"), "left")
 
@@ -308,8 +313,9 @@ def remove_repeats(docs: DataFrame, size: int = 200, keep: list[str] | None = No
             yield [pa.array(c, k) for c, k in zip(zip(*made), (pa.binary(), pa.int64(), pa.int64()))] if made else \
                 [pa.array([], k) for k in (pa.binary(), pa.int64(), pa.int64())]
 
-    return add_columns(joined, [whole_text(), F.col("_places")],
-                       StructType([StructField(prefix + f.name, f.dataType) for f in CUT]), cut, docs.columns if keep is None else keep)
+    made = StructType([StructField(prefix + f.name, f.dataType) for f in CUT])
+    kept = [waiting.get(c, c) for c in (given if keep is None else keep)]
+    return add_columns(joined, [whole_text(), F.col("_places")], made, cut, kept).withColumnsRenamed({b: a for a, b in waiting.items()})
 
 
 def cut_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,13 @@ def hash_share(key: Column, share: Column) -> Column:
     return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(SAMPLE_STEPS)) < share * SAMPLE_STEPS
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``df`` starts with."""
+    while any(c.lower().startswith(name) for c in df.columns):
+        name = f"_{name}"
+    return name
+
+
 def byte_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A string column without nulls as its UTF-8 bytes and row offsets."""
     column = column.cast(pa.large_binary())
@@ -67,7 +74,8 @@ def add_columns(df: DataFrame, inputs: list[Column], outputs: StructType,
     """
     names = {f.name.lower() for f in outputs}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in names]
-    taken = df.select(*(c.alias(f"_in{i}") for i, c in enumerate(inputs)), *(F.col(f"`{c}`") for c in kept))
+    given = free_name(df, "_in")
+    taken = df.select(*(c.alias(f"{given}{i}") for i, c in enumerate(inputs)), *(F.col(f"`{c}`") for c in kept))
     schema = StructType(taken.schema.fields[len(inputs):] + outputs.fields)
     width = len(inputs)
 

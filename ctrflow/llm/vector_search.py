@@ -122,6 +122,15 @@ class Graph:
         return [n for _, n in self.walk(query, [self.descend(query, int(self.levels[entry]), entry, 0)], 0, width)]
 
 
+def scaled(vectors: np.ndarray, unit: float) -> np.ndarray:
+    """``vectors`` in multiples of ``unit``, a shard's largest component, so that squares fit 32-bit floats.
+
+    Of a query far beyond the shard only the direction matters; it is brought nearer.
+    """
+    found = vectors / unit
+    return (found / max(1.0, np.abs(found).max(initial=0) / 1e12)).astype(np.float32)
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, embedding) of the vectors that can be compared.
 
@@ -151,7 +160,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 1500, width: int = 48) ->
         table, members = np.unique(table, axis=0, return_inverse=True)
         levels = np.minimum(-np.log(np.random.default_rng(len(rows)).uniform(1e-12, 1, len(table)))
                             / np.log(LINKS), 5).astype(np.int32)
-        made = Graph(table.astype(np.float32), levels)
+        made = Graph(scaled(table, np.abs(table).max()), levels)
         made.build(width)
         return pd.DataFrame({
             "shard": [int(rows["shard"].iloc[0])], "width": [table.shape[1]],
@@ -185,7 +194,8 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int = 10, width:
                 ids, members = np.frombuffer(shard.ids, np.int64), np.frombuffer(shard.members, np.int32)
                 exact = np.frombuffer(shard.vectors, np.float64).reshape(-1, shard.width)
                 levels = np.frombuffer(shard.levels, np.int32)
-                graph = Graph(exact.astype(np.float32), levels,
+                unit = np.abs(exact).max(initial=0) or 1.0
+                graph = Graph(scaled(exact, unit), levels,
                               np.frombuffer(shard.links, np.int32).reshape(len(exact), -1, 2 * LINKS))
                 order = np.argsort(members, kind="stable")
                 cuts = np.searchsorted(members[order], np.arange(len(exact) + 1))
@@ -194,7 +204,7 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int = 10, width:
                     if len(query) != shard.width:
                         continue
                     query = np.asarray(query, np.float64)
-                    nodes = np.array(graph.search(query.astype(np.float32), max(width, nearest + 1)))
+                    nodes = np.array(graph.search(scaled(query, unit), max(width, nearest + 1)))
                     score = np.sqrt(((exact[nodes] - query) ** 2).sum(1))
                     near = []
                     for place in np.argsort(score, kind="stable"):
