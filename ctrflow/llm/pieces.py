@@ -38,6 +38,8 @@ LONGEST_JOINED = 200
 PER_PIECE, BYTE_SCORE = 2.3, -60.0
 SPELLED = 1 << 30
 GROUP, HELD_WORDS = 256, 100_000
+# Larger blocks repeat fewer words between them, smaller ones need less memory.
+BLOCK_BYTES = 1 << 24
 
 
 def vocabulary(model: bytes) -> list[tuple[str, int]]:
@@ -197,7 +199,7 @@ def pack_solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield by_block(waiting)
 
 
-def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 3 << 22) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, text, ids) per row of ``docs``; a null text is empty and has no ids.
 
     Texts are packed where they are read and shuffled once, compressed. A
@@ -266,8 +268,8 @@ def encode_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return tokenize(read_table(spark, folder, "documents"))
 
 
-def tokenize(docs: DataFrame) -> DataFrame:
+def tokenize(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, n_tokens, ids, restored) with the default vocabulary."""
     _, model = tokenizer_file("piece_bpe_32k.model")
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return decode_pieces(encode_pieces(docs, model, block_bytes), model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", (F.col("decoded") == F.col("text")).alias("restored"))
