@@ -48,8 +48,8 @@ def drop_test_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The piece ids of what is left."""
-    return pieces.tokenize(docs)
+    """The piece ids of what is left, in small blocks, as workers still hold memory of earlier stages."""
+    return pieces.tokenize(docs, block_bytes=6 << 20)
 
 
 STAGES = [
