@@ -20,7 +20,7 @@ def test_landing_splits_every_message_once(spark, odd_dir):
     messages.land_topic_records(spark, odd_dir, f"{out}/events", f"{out}/quarantine")
     landed = spark.read.parquet(f"{out}/events")
     quarantined = spark.read.parquet(f"{out}/quarantine")
-    assert sorted(os.listdir(f"{out}/events")) >= ["kind=click", "kind=impression"]
+    assert {n for n in os.listdir(f"{out}/events") if n.startswith("kind=")} == {"kind=click", "kind=impression"}
     total = distinct_messages(raw_messages(spark, odd_dir).select(*IDENTITY)).count()
     assert landed.count() + quarantined.count() == total
     assert landed.select(*IDENTITY).intersect(quarantined.select(*IDENTITY)).count() == 0
@@ -47,3 +47,12 @@ def test_report_text_sink_and_cli(spark, small_dir):
     assert lines and all(line.startswith("Ad: ") and " Clickthrough: " in line for line in lines)
     main(["ctr_by_ad", small_dir, f"{out}/ctr_by_ad"])
     assert spark.read.parquet(f"{out}/ctr_by_ad").count() == traffic.ctr_by_ad(spark, small_dir).count()
+
+
+def test_overwriting_a_table_leaves_no_old_partitions(spark):
+    from ctrflow.session import work_path
+    from ctrflow.sources.sinks import write_table
+    path = work_path(spark, "replaced")
+    for kinds in (["a", "b"], ["b"]):
+        write_table(spark.createDataFrame([(k, 1) for k in kinds], "kind string, n int"), path, partition_by=["kind"])
+    assert [r.kind for r in spark.read.parquet(path).collect()] == ["b"]
