@@ -1,10 +1,11 @@
 """Streaming decayed CTR: each micro-batch goes through the batch operators.
 
-Three tables beside the stream's checkpoint carry what a micro-batch must
-know of earlier ones: the highest offset read from each topic partition, the
-users seen so far (or the positions set in the Bloom filter), and each ad's
-averages. Each has a version per micro-batch, and so has the sink, so a
-micro-batch that runs again loses and repeats nothing.
+The users seen so far are keyed state of the stream: a micro-batch looks up
+its own users and reads no others. Small tables beside the checkpoint carry
+what else it must know of earlier ones: the highest offset read from each
+topic partition, each ad's averages, and the positions set in the Bloom
+filter where one replaces the users. State, tables and sink have a version
+per micro-batch, so one that runs again loses and repeats nothing.
 
 Offsets rise within a topic partition. A message is a copy exactly when its
 offset is not above the highest one read, however far its partition lags
@@ -22,11 +23,11 @@ from ctrflow.functions.hashing import DEFAULT_BITS, DEFAULT_HASHES, filter_posit
 from ctrflow.functions.rates import report_line
 from ctrflow.operators.ewma import decayed_rate
 from ctrflow.operators.matching import bloom_flags, outcomes_from_flags, seen_flags
-from ctrflow.operators.messages import well_formed_events
+from ctrflow.operators.messages import well_formed_events, well_formed_rows
 from ctrflow.plans.common import raw_messages
 from ctrflow.plans.decayed import ALPHA, SERIES_COLUMNS, decayed_series
 from ctrflow.plans.matching import MATCH_EVENT_COLUMNS
-from ctrflow.session import work_path
+from ctrflow.session import state_partitions, work_path
 from ctrflow.sources.topics import stream_topic_files
 from ctrflow.streaming.kept_tables import KeptTable
 from ctrflow.streaming.replay import files_per_trigger, stage_messages
@@ -35,36 +36,56 @@ REPLAY_BATCHES = 12
 PARTITION = ["topic", "kafka_partition"]
 
 
+def with_new_users(messages: DataFrame) -> DataFrame:
+    """A message stream, and once for each user a row that holds only the user, as ``new_user``.
+
+    That row comes in the micro-batch of the user's first event. Both parts
+    read the same source at the same offsets.
+    """
+    users = well_formed_rows(messages, ["user_id"]).dropDuplicates(["user_id"])
+    return messages.withColumn("new_user", F.lit(None).cast("string")) \
+        .unionByName(users.select(F.col("user_id").alias("new_user")), allowMissingColumns=True)
+
+
 class DecayedBatches:
-    """Turns micro-batches of messages into outcomes with their ads' averages."""
+    """Turns micro-batches of messages into outcomes with their ads' averages.
+
+    Without a Bloom filter, the micro-batches are those of ``with_new_users``.
+    """
 
     def __init__(self, tables: str, sink: str, alpha: float = ALPHA, bloom: bool = False,
                  bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES, report: str | None = None) -> None:
         self.offsets = KeptTable(f"{tables}/offsets", "topic string, kafka_partition int", "kafka_offset bigint")
-        self.users = KeptTable(f"{tables}/users", "user_id string")
         self.positions = KeptTable(f"{tables}/positions", "position bigint")
         self.averages = KeptTable(f"{tables}/averages", "ad_id string", "n bigint, click_ma double, impression_ma double")
         self.sink, self.report = sink, report
         self.alpha, self.bloom, self.bits, self.hashes = alpha, bloom, bits, hashes
 
-    def __call__(self, messages: DataFrame, number: int) -> None:
+    def __call__(self, batch: DataFrame, number: int) -> None:
+        # Kept, as each further pass would go through the stream's state again.
+        batch = batch.persist()
+        try:
+            if self.bloom:
+                self.process(batch, None, number)
+            else:
+                new = F.col("new_user").isNotNull()
+                self.process(batch.filter(~new).drop("new_user"), batch.filter(new).select(F.col("new_user").alias("user_id")), number)
+        finally:
+            batch.unpersist()
+
+    def process(self, messages: DataFrame, new_users: DataFrame | None, number: int) -> None:
         read = self.offsets.before(messages.sparkSession, number).withColumnRenamed("kafka_offset", "_read")
         unread = messages.join(read, PARTITION, "left") \
             .filter(F.col("_read").isNull() | (F.col("kafka_offset") > F.col("_read"))).drop("_read")
         events = well_formed_events(unread, MATCH_EVENT_COLUMNS).persist()
         try:
-            flagged = self.flag_by_filter(events, number) if self.bloom else self.flag_by_user(events, number)
+            flagged = self.flag_by_filter(events, number) if new_users is None else \
+                seen_flags(events, candidates=events.join(new_users, "user_id", "left_semi"))
             self.write_series(outcomes_from_flags(flagged), number)
         finally:
             events.unpersist()
         self.offsets.write(messages.groupBy(*PARTITION).agg(F.max("kafka_offset").alias("kafka_offset")), number)
 
-    def flag_by_user(self, events: DataFrame, number: int) -> DataFrame:
-        """Adds ``seen``: whether the user had an event before, in this micro-batch or an earlier one."""
-        new = events.join(self.users.before(events.sparkSession, number), "user_id", "left_anti")
-        self.users.write(new.select("user_id").distinct(), number)
-        return seen_flags(events, candidates=new)
-
     def flag_by_filter(self, events: DataFrame, number: int) -> DataFrame:
         """Adds ``seen``: whether one Bloom filter over all events says so."""
         before = self.positions.before(events.sparkSession, number)
@@ -101,9 +122,11 @@ def start_decayed_stream(messages: DataFrame, checkpoint: str, sink: str, alpha:
     micro-batches from the source.
     """
     step = DecayedBatches(f"{checkpoint}/tables", sink, alpha, bloom, report=report)
-    return (messages.writeStream.foreachBatch(lambda batch, number: step(batch, number))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+    with state_partitions(messages.sparkSession):
+        return ((messages if bloom else with_new_users(messages)).writeStream
+                .foreachBatch(lambda batch, number: step(batch, number))
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
 def run_decayed_stream(spark: SparkSession, source: str, checkpoint: str, sink: str, alpha: float = ALPHA,

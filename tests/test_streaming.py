@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from ctrflow.plans import decayed, windowed
 from ctrflow.streaming import decayed as decayed_stream
 from ctrflow.streaming import windowed as windowed_stream
@@ -35,14 +37,30 @@ def message_rows(spark, rows):
 
 def test_lagging_partition_loses_nothing_and_a_repeated_batch_changes_nothing(spark):
     from ctrflow.session import work_path
+    from ctrflow.sources.topics import stream_topic_files
 
     root = work_path(spark, "lagging")
-    step = decayed_stream.DecayedBatches(f"{root}/tables", f"{root}/sink", alpha=0.5, report=f"{root}/report")
+    source, checkpoint = f"{root}/source", f"{root}/checkpoint"
+
+    def stream(batch=None):
+        if batch is not None:
+            batch.coalesce(1).write.mode("append").parquet(source)
+        query = decayed_stream.start_decayed_stream(stream_topic_files(spark, source), checkpoint, f"{root}/sink", alpha=0.5,
+                                                    trigger={"availableNow": True}, report=f"{root}/report")
+        query.awaitTermination()
+        return query
+
     ahead = message_rows(spark, [(0, k, "2026-11-02 12:00:00", f"u{k},7") for k in range(3)])
     behind = message_rows(spark, [(1, k, "2026-11-02 11:30:00", f"u{k},7") for k in range(5)]
                           + [(0, 2, "2026-11-02 12:00:00", "u2,7")])
-    for batch, number in ((ahead, 0), (behind, 1), (behind, 1), (ahead, 2)):
-        step(batch, number)
+    # Both parts of the stream share one source, so they always see the same messages.
+    assert len(stream(ahead).lastProgress["sources"]) == 1
+    stream(behind)
+    # As if the stream had ended right before it noted that micro-batch 1 was done.
+    for name in ("1", ".1.crc"):
+        Path(checkpoint.removeprefix("file:"), "commits", name).unlink(missing_ok=True)
+    stream()
+    stream(ahead)
     got = sorted((r.n, r.kafka_partition, r.kafka_offset, r.clicked, r.click_ma, r.impression_ma)
                  for r in spark.read.parquet(f"{root}/sink").collect())
     expected, clicks, impressions = [], 0.0, 0.0
