@@ -116,6 +116,18 @@ def test_pages_without_a_rule_do_not_inherit_blocks(spark):
     assert len({found[i].template for i in range(len(ruled), len(found))}) < 20
 
 
+def test_known_urls_block_a_bad_template_and_leave_its_siblings(spark):
+    pages = [f"https://a.org/{part}/{name}" for part in ("offers", "news", "about") for name in ("701", "702", "x/703")]
+    pages += ["https://b.org/offers/701", "http://a.net/es/1"]
+    known = [(f"https://a.org/offers/{i}", True) for i in range(40)] + [(f"https://a.org/news/{i}", i == 3) for i in range(40)] \
+        + [("https://a.org/about/1", None), (None, True), ("http://a.net/es/1", False)]
+    found = {r.page_id: r for r in url_templates.judge_urls(
+        table(spark, list(enumerate(pages)), "page_id long, url string"), known=table(spark, known, "url string, blocked boolean")).collect()}
+    want = ["block" if u in ("https://a.org/offers/701", "https://a.org/offers/702", "http://a.net/es/1") else "allow" for u in pages]
+    assert [found[i].verdict for i in range(len(pages))] == want
+    assert found[0].template == "/offers/*" and found[0].rule is None
+
+
 def plain_simhash(text: str) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
@@ -206,7 +218,13 @@ def test_passages_equal_brute_force(spark, prose, odd_docs):
     items = [(1, prose(1, 14)), (2, "Short One"), (3, None), (10, prose(1, 14)), (4, "")]
     texts = [prose(1, 14).upper() + "!", "x " + " ".join(prose(1, 14).split()[2:12]), "a short one, short one", prose(2, 50), None, ""]
     bench = table(spark, items, "item_id long, text string")
-    found = {r.doc_id: r for r in decontamination.find_passages(table(spark, list(enumerate(texts))), bench).collect()}
+    docs = table(spark, list(enumerate(texts)) + [(None, texts[0])] * 2)
+    found = {r.doc_id: r for r in decontamination.find_passages(docs, bench).collect()}
+    # A table of windows too large to broadcast gives the same rows.
+    def rows(limit):
+        return sorted(str((r.doc_id, r.n_words, r.n_hit, sorted(r["items"]), r.spans))
+                      for r in decontamination.find_passages(docs, bench, broadcast_rows=limit).collect())
+    assert rows(0) == rows(200_000) and len(rows(0)) == len(texts) + 2
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
     for i, text in enumerate(texts):
         words, hit, named = split((text or "").lower()), set(), set()
