@@ -97,6 +97,60 @@ def ewma_series(df: DataFrame, key: str | Sequence[str], index: str, x: str,
     return out
 
 
+def ewma_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], x: str, alpha: float,
+                  span_s: int = 300) -> DataFrame:
+    """Adds ``n``, each row's 1-based place in its key's series, ``click_ma`` and ``impression_ma``.
+
+    ``order`` starts with a time and is unique within a key. Each key's rows
+    are shuffled once, by spans of ``span_s`` seconds, so a busy key has as
+    many groups as it has spans. A span is numbered and summed up in blocks;
+    what earlier blocks leave to it comes from a table of one row per block.
+    """
+    lam, rows, carried = block_plan(alpha)
+    width = span_s * 1_000_000
+    at = F.unix_micros(order[0])
+    span = [*keys, "_span"]
+    # Every column is part of the order, so that both uses below read the same shuffle.
+    rest = [c for c in df.columns if c not in (*keys, *order)]
+    place = F.row_number().over(Window.partitionBy(*span).orderBy(*order, *rest))
+    frame = (df.withColumn("_span", F.coalesce(((at - F.pmod(at, F.lit(width))) / width).cast("bigint"), F.lit(-(1 << 62))))
+             .withColumn("_place", place)
+             .withColumn("_blk", ((F.col("_place") - 1) / rows).cast("int")))
+    age = (F.col("_place") - F.col("_blk") * rows) * lam
+    xc = F.col(x).cast("double")
+    grown = {"_c": xc * F.exp(age), "_i": (F.lit(1.0) - xc) * F.exp(age)}
+
+    blocks = frame.groupBy(*span, "_blk").agg(F.count("*").alias("_rows"), *[F.sum(v).alias(n) for n, v in grown.items()])
+    series = Window.partitionBy(*keys).orderBy("_span", "_blk")
+    blocks = (blocks.withColumn("_end", F.sum("_rows").over(series))
+              .withColumn("_stretch", ((F.col("_end") - 1) / rows).cast("bigint"))
+              .withColumn("_age", (F.col("_end") - F.col("_stretch") * rows) * lam))
+    # Weights grow from the start of a stretch of ``rows`` rows; earlier stretches count e**-100 each.
+    in_stretch = Window.partitionBy(*keys, "_stretch").orderBy("_end").rowsBetween(Window.unboundedPreceding, 0)
+    by_stretch = Window.partitionBy(*keys).orderBy("_stretch")
+    for name in grown:
+        value = F.col(name) * F.exp(F.col("_age") - F.col("_rows") * lam)
+        total = F.sum(value).over(in_stretch)
+        for back in range(1, carried + 1):
+            total += F.coalesce(F.sum(value).over(by_stretch.rangeBetween(-back, -back)), F.lit(0.0)) * math.exp(-back * rows * lam)
+        blocks = blocks.withColumn(f"{name}_left", total * F.exp(-F.col("_age")))
+    left = F.struct("_blk", (F.col("_end") - F.col("_rows")).alias("before"),
+                    *[F.lag(f"{name}_left", 1, 0.0).over(series).alias(name) for name in grown])
+    left = blocks.select(*span, left.alias("_left")).groupBy(*span).agg(F.array_sort(F.collect_list("_left")).alias("_left"))
+
+    running = Window.partitionBy(*span, "_blk").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    own = F.element_at("_left", F.col("_blk") + 1)
+
+    def average(name: str) -> Column:
+        return F.lit(alpha) * F.exp(-age) * (own[name] + F.col(f"{name}_here"))
+
+    return (frame.select("*", *[F.sum(v).over(running).alias(f"{name}_here") for name, v in grown.items()])
+            .join(left, span)
+            .withColumns({"n": own["before"] + F.col("_place") - F.col("_blk") * rows,
+                          "click_ma": average("_c"), "impression_ma": average("_i")})
+            .drop("_span", "_place", "_blk", "_left", "_c_here", "_i_here"))
+
+
 def ewma_by_time(df: DataFrame, key: str, index: str, time: str, x: str, alpha: float,
                  block_rows: int = 100_000) -> DataFrame:
     """Adds ``click_ma`` and ``impression_ma``, whose weights fade per second of ``time``.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ctrflow.functions.hashing import DEFAULT_BITS, DEFAULT_CAPACITY, DEFAULT_HASHES
 from ctrflow.functions.rates import report_line
-from ctrflow.operators.ewma import decayed_rate, ewma_by_time, ewma_latest, ewma_series
+from ctrflow.operators.ewma import decayed_rate, ewma_by_time, ewma_in_order, ewma_latest, ewma_series
 from ctrflow.operators.matching import (bloom_flags, interval_outcomes, outcomes_from_flags,
                                         rotating_bloom_flags, seen_flags)
 from ctrflow.operators.ordering import ordered_index
@@ -31,17 +31,16 @@ SWEEP_ALPHAS = (0.1, 0.01, 0.001, 0.0001)
 FIT_ALPHAS = (0.1, 0.03, 0.01, 0.003, 0.001, 0.0003)
 
 
-def decayed_series(outcomes: DataFrame, alpha: float = ALPHA,
-                   order: Sequence[str] = ARRIVAL_ORDER, scope: Sequence[str] = ()) -> DataFrame:
+def decayed_series(outcomes: DataFrame, alpha: float = ALPHA, order: Sequence[str] = ARRIVAL_ORDER,
+                   scope: Sequence[str] = (), keep: Sequence[str] = ("logged_at",)) -> DataFrame:
     """The per-ad EWMA series of matched outcomes, one row per outcome.
 
     ``scope`` columns keep independent series per value (e.g. per consumer group).
+    Of the other columns, the result has ``order``, ``clicked`` and ``keep``.
     """
     keys = [*scope, "ad_id"]
-    numbered = ordered_index(outcomes, [*order, "clicked"], group=keys, name="n")
-    series = ewma_series(numbered.withColumn("_x", F.col("clicked").cast("double")),
-                         keys, "n", "_x", [alpha])
-    return series.withColumn("ctr", decayed_rate()).drop("_x")
+    series = ewma_in_order(outcomes.select(*dict.fromkeys([*keys, *order, "clicked", *keep])), keys, [*order, "clicked"], "clicked", alpha)
+    return series.withColumn("ctr", decayed_rate())
 
 
 def decayed_latest(outcomes: DataFrame, alphas: Sequence[float] = (ALPHA,),
@@ -114,7 +113,7 @@ def decayed_ctr_bloom_rotating(spark: SparkSession, folder: str, alpha: float =
     numbered = numbered.withColumn("generation", ((F.col("number") - 1) / capacity).cast("bigint"))
     flagged, fill = rotating_bloom_flags(numbered, bits, hashes)
     fill.write.mode("overwrite").parquet(fill_table or work_path(spark, "filter-fill"))
-    return decayed_series(outcomes_from_flags(flagged), alpha) \
+    return decayed_series(outcomes_from_flags(flagged), alpha, keep=["generation"]) \
         .select(*IDENTITY, "logged_at", "generation", "ad_id", "clicked", "n", "click_ma", "impression_ma", "ctr")
 
 

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ctrflow.operators.ewma import block_plan, ewma_latest, ewma_series
+from ctrflow.operators.ewma import block_plan, ewma_in_order, ewma_latest, ewma_series
 from ctrflow.operators.ordering import ordered_index
 
 
@@ -81,3 +81,21 @@ def test_ordered_index_matches_row_number(spark):
     glob = {r.id: r.pos for r in ordered_index(df, [F.col("t").desc(), "id"], name="pos", partitions=5).collect()}
     order = sorted(rows, key=lambda r: (-r[1], r[2]))
     assert glob == {r[2]: n for n, r in enumerate(order, 1)}
+
+
+@pytest.mark.parametrize("alpha", [0.5, 0.1, 0.001])
+def test_series_in_order_of_time_equals_a_loop_and_writes_no_table(spark, alpha):
+    rng = random.Random(5)
+    rows = [(key, rng.choice([0, 1, 2, 50]) * 300_000_000 + rng.randrange(1000), i, rng.random() < 0.3)
+            for key, size in (("busy", 4000), ("quiet", 3)) for i in range(size)]
+    df = spark.createDataFrame(rows, "ad_id string, us long, id long, x boolean").withColumn("at", F.timestamp_micros("us"))
+    series = ewma_in_order(df.drop("us"), ["ad_id"], ["at", "id"], "x", alpha)
+    assert not series.inputFiles()
+    got = {(r.ad_id, r.n): r for r in series.collect()}
+    for key in ("busy", "quiet"):
+        ordered = sorted(r for r in rows if r[0] == key)
+        for n, (row, (c, i)) in enumerate(zip(ordered, _sequential([int(r[3]) for r in ordered], alpha)), 1):
+            r = got.pop((key, n))
+            assert r.id == row[2]
+            assert math.isclose(r.click_ma, c, rel_tol=1e-9, abs_tol=1e-300) and math.isclose(r.impression_ma, i, rel_tol=1e-9, abs_tol=1e-300)
+    assert not got
