@@ -24,10 +24,11 @@ from ctrflow.sources.topics import ARRIVAL_ORDER, IDENTITY
 MICROS = 1_000_000
 
 
-def _first_per_group(ev: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Identity of the first event of each group in ``order`` (ending with the identity)."""
+def first_events(ev: DataFrame, group: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Identity of the first event of each group in ``order`` (ending with the identity), and the ``keep`` part of the group."""
     first = F.min(F.struct(*order)).alias("_first")
-    return ev.groupBy(*group).agg(first).select(*[F.col(f"_first.{c}").alias(c) for c in IDENTITY])
+    return ev.groupBy(*group).agg(first).select(*keep, *[F.col(f"_first.{c}").alias(c) for c in IDENTITY])
 
 
 def seen_flags(ev: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, user: str = "user_id",
@@ -276,7 +277,7 @@ def bloom_flags(ev: DataFrame, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_H
     if already_set is not None:
         positioned = positioned.join(already_set.select(F.col("position").alias("_pos")), "_pos", "left_anti")
     group = ["shard", "_pos"] if shards else ["_pos"]
-    setters = (_first_per_group(positioned, group, order).distinct()
+    setters = (first_events(positioned, group, order).distinct()
                .withColumn("_sets_bit", F.lit(True)))
     flagged = (ev.join(setters, IDENTITY, "left")
                .withColumn("flagged", F.col("_sets_bit").isNull())

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ctrflow.operators.matching import outcomes_from_flags, seen_flags
+from ctrflow.operators.matching import first_events, outcomes_from_flags
 from ctrflow.operators.messages import distinct_messages
 from ctrflow.plans.common import MESSAGES_AND_EVENTS_SQL, events, raw_messages
 from ctrflow.plans.decayed import decayed_series
 from ctrflow.plans.matching import MATCH_EVENT_COLUMNS
-from ctrflow.sources.topics import (CLICK_TOPIC, IDENTITY, IMPRESSION_TOPIC, OFFSETS_TABLE,
+from ctrflow.sources.topics import (ARRIVAL_ORDER, CLICK_TOPIC, IDENTITY, IMPRESSION_TOPIC, OFFSETS_TABLE,
                                     read_consumer_offsets, table_path)
 
 PARTITION_KEYS = ["topic", "kafka_partition"]
@@ -116,17 +116,26 @@ def replay_from_offsets(spark: SparkSession, folder: str, alpha: float = 0.001)
     Each consumer group reads its backlog (messages at or after its resume
     offsets) with empty matching and averaging state. Every outcome of that
     restart is shown with the value the full replay gives the same outcome.
+
+    Who was seen in a backlog was also seen in all messages, so the outcomes
+    of a restart are among those of the full replay: its series is worked out
+    first, and each restart takes its outcomes from there.
     """
     resume = _small(resume_offsets(distinct_commits(spark, folder)))
     ev = events(spark, folder, MATCH_EVENT_COLUMNS)
-    backlog = (ev.join(resume, PARTITION_KEYS)
-               .where(F.col("kafka_offset") >= F.col("resume_offset")).drop("resume_offset"))
-    restarted = decayed_series(
-        outcomes_from_flags(seen_flags(backlog, scope=["consumer_group"])), alpha,
-        scope=["consumer_group"])
-    full = decayed_series(outcomes_from_flags(seen_flags(ev)), alpha).select(
-        *IDENTITY, "clicked", F.col("n").alias("full_n"), F.col("ctr").alias("full_ctr"))
-    return (restarted.join(full, [*IDENTITY, "clicked"], "left")
+    in_backlog = F.col("kafka_offset") >= F.col("resume_offset")
+    readers = (ev.join(resume, PARTITION_KEYS).where(in_backlog).drop("resume_offset")
+               .unionByName(ev.withColumn("consumer_group", F.lit(None).cast("string"))))
+    # The readers to which a message brings a user's first event; null stands for the full replay.
+    firsts = (first_events(readers, ["consumer_group", "user_id"], keep=["consumer_group"]).groupBy(*IDENTITY)
+              .agg(F.array_sort(F.collect_list("consumer_group")).alias("new_to"),
+                   F.bool_or(F.col("consumer_group").isNull()).alias("new")))
+    flagged = ev.join(firsts, IDENTITY, "left").withColumn("seen", ~F.coalesce("new", F.lit(False)))
+    full = decayed_series(outcomes_from_flags(flagged), alpha, keep=["new_to"])
+    new_to_group = F.coalesce(F.array_contains("new_to", F.col("consumer_group")), F.lit(False))
+    restarted = (full.select(*ARRIVAL_ORDER, "ad_id", "clicked", "new_to", F.col("n").alias("full_n"), F.col("ctr").alias("full_ctr"))
+                 .join(resume, PARTITION_KEYS).where(in_backlog & ~(F.col("clicked") & new_to_group)))
+    return (decayed_series(restarted, alpha, scope=["consumer_group"], keep=["full_n", "full_ctr"])
             .select("consumer_group", *IDENTITY, "logged_at", "ad_id", "clicked", "n",
                     "click_ma", "impression_ma", "ctr", "full_n", "full_ctr",
                     (F.col("ctr") - F.col("full_ctr")).alias("ctr_difference")))
