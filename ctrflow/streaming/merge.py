@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrflow.operators.messages import EVENT_COLUMNS, well_formed_events
+from ctrflow.operators.messages import EVENT_COLUMNS, distinct_messages, well_formed_events, well_formed_rows
 from ctrflow.operators.windows import window_sums, with_indicators
 from ctrflow.functions.rates import click_rate
 from ctrflow.plans.common import raw_messages
@@ -102,12 +102,16 @@ def windowed_ctr_merge(spark: SparkSession, folder: str, size_s: int = 60,
     written by earlier batches, and rerunning any batch, also after a crash
     between its two writes, leaves the same table.
     """
-    raw = raw_messages(spark, folder)
-    hours = arrival_hours(raw)
+    landed = work_path(spark, "windowed-merge-arrivals")
+    # Parsed and laid out by hour once, so that a batch does not read the others' arrivals.
+    (_window_rows(raw_messages(spark, folder)).repartitionByRange("arrival_hour", "kafka_offset")
+     .write.partitionBy("arrival_hour").parquet(landed))
+    arrivals = spark.read.parquet(landed)
+    hours = sorted(r.s for r in arrivals.select(F.unix_seconds("arrival_hour").alias("s")).distinct().collect())
     seen_table = work_path(spark, "windowed-merge-seen")
     results = work_path(spark, "windowed-merge-results")
     for hour in hours:
-        merge_window_batch(spark, hour_batch(raw, hour, hour), seen_table, results, size_s, slide_s)
+        _merge_window_rows(spark, arrivals.where(F.col("arrival_hour") == _at(hour)), seen_table, results, size_s, slide_s)
     table = spark.read.parquet(results)
     return (table.where(F.col("impressions") > 0)
             .select("window_start", "window_end", "ad_id", "impressions", "clicks",
@@ -117,44 +121,46 @@ def windowed_ctr_merge(spark: SparkSession, folder: str, size_s: int = 60,
 def merge_window_batch(spark: SparkSession, batch_raw: DataFrame, seen_table: str, results: str,
                        size_s: int = 60, slide_s: int = 5) -> None:
     """Merge one batch of raw messages into the seen table and the window counts."""
-    batch = (well_formed_events(batch_raw, [*IDENTITY, "ts", "ad_id", "kind"])
-             .where(F.col("ts").isNotNull())
-             .withColumn("ts_hour", F.date_trunc("hour", "ts")))
-    path = work_path(spark, "windowed-merge-batch")
-    batch.write.parquet(path)
-    staged = spark.read.parquet(path)
-    # Event-time hours in the batch: one row per hour of the time span.
-    ts_hours = [r.s for r in staged.select(F.unix_seconds("ts_hour").alias("s")).distinct().collect()]
-    if not ts_hours:
+    _merge_window_rows(spark, _window_rows(batch_raw), seen_table, results, size_s, slide_s)
+
+
+def _window_rows(raw: DataFrame) -> DataFrame:
+    """What the windows need of well-formed messages, with copies left in."""
+    return (well_formed_rows(raw, [*IDENTITY, "ts", "ad_id", "kind", "logged_at"]).where(F.col("ts").isNotNull())
+            .withColumn("arrival_hour", F.date_trunc("hour", "logged_at")).drop("logged_at"))
+
+
+def _merge_window_rows(spark: SparkSession, rows: DataFrame, seen_table: str, results: str, size_s: int, slide_s: int) -> None:
+    batch = rows.withColumn("ts_hour", F.date_trunc("hour", "ts"))
+    # The windows that hold an event start in its hour or, early in an hour, in the one before.
+    first_hour = F.date_trunc("hour", F.col("ts") - F.make_interval(secs=F.lit(size_s)))
+    # A few rows for each hour of the time span.
+    found = batch.select(*[F.unix_seconds(c).alias(name) for name, c in
+                           [("last", F.col("ts_hour")), ("first", first_hour), ("arrival", F.col("arrival_hour"))]]).distinct().collect()
+    if not found:
         return
-    _append_unseen(spark, seen_table, staged, ts_hours)
-    # A window starting in hour P holds event times in [P, P + 1 h + size),
-    # so an event in hour H touches windows starting in H and the hour before.
-    touched = sorted({h for t in ts_hours for h in (t, t - 3600)})
+    _append_unseen(spark, seen_table, batch, sorted({r.arrival for r in found}))
+    touched = sorted({h for r in found for h in (r.first, r.last)})
     sources = sorted({h for t in touched for h in (t, t + 3600)})
-    seen = spark.read.parquet(seen_table).where(F.col("ts_hour").isin([_at(h) for h in sources]))
-    counts = (window_sums(with_indicators(seen), "ts", size_s, slide_s, ["ad_id"], ["impressions", "clicks"])
-              .withColumn("part_hour", F.date_trunc("hour", "window_start"))
-              .where(F.col("part_hour").isin([_at(h) for h in touched])))
-    out_path = work_path(spark, "windowed-merge-out")
-    counts.write.parquet(out_path)
-    (spark.read.parquet(out_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("part_hour").parquet(results))
+    in_touched = [_at(h) for h in touched]
+    seen = (spark.read.parquet(seen_table).where(F.col("ts_hour").isin([_at(h) for h in sources]))
+            .where(F.col("ts_hour").isin(in_touched) | first_hour.isin(in_touched)))
+    (window_sums(with_indicators(seen), "ts", size_s, slide_s, ["ad_id"], ["impressions", "clicks"])
+     .withColumn("part_hour", F.date_trunc("hour", "window_start"))
+     .where(F.col("part_hour").isin(in_touched))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part_hour").parquet(results))
 
 
-def _append_unseen(spark: SparkSession, seen_table: str, staged: DataFrame, ts_hours: Sequence) -> None:
-    """Append staged messages whose identity is not in the seen table yet.
+def _append_unseen(spark: SparkSession, seen_table: str, batch: DataFrame, arrival_hours: Sequence) -> None:
+    """Append the batch's messages whose identity is not in the seen table yet.
 
-    Copies of a message share its event time, so only the batch's own
-    event-time partitions need to be looked up.
+    Copies of a message share its append time, so only the batch's own
+    arrival hours need to be looked up.
     """
+    new = distinct_messages(batch)
     if path_exists(spark, seen_table):
         known = (spark.read.parquet(seen_table)
-                 .where(F.col("ts_hour").isin([_at(h) for h in ts_hours]))
+                 .where(F.col("arrival_hour").isin([_at(h) for h in arrival_hours]))
                  .select(*IDENTITY))
-        new = staged.join(known, IDENTITY, "left_anti")
-    else:
-        new = staged
-    out = work_path(spark, "windowed-merge-new")
-    new.write.parquet(out)
-    spark.read.parquet(out).write.mode("append").partitionBy("ts_hour").parquet(seen_table)
+        new = new.join(known, IDENTITY, "left_anti")
+    new.write.mode("append").partitionBy("ts_hour", "arrival_hour").parquet(seen_table)

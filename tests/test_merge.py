@@ -45,3 +45,15 @@ def test_windowed_merge_batches_are_rerunnable(spark, small_dir):
            .select("window_start", "ad_id", "impressions", "clicks").toPandas())
     expected = windowed.windowed_ctr(spark, small_dir).select("window_start", "ad_id", "impressions", "clicks").toPandas()
     assert_same_rows(got, expected)
+
+
+def test_a_batch_looks_up_only_messages_of_its_own_arrival_hours(spark):
+    # Two impressions made up for the test: the second comes an hour late.
+    rows = spark.createDataFrame([(0, "2026-11-02 12:00:05"), (1, "2026-11-02 13:00:05")], "kafka_offset long, at string").selectExpr(
+        "'impressions' topic", "0 kafka_partition", "kafka_offset", "timestamp'2026-11-02 12:00:01' ts",
+        "timestamp(at) logged_at", "binary('u,7') value", "'impression' kind")
+    seen, results = work_path(spark, "late-seen"), work_path(spark, "late-results")
+    for offset in (0, 1, 1):
+        merge.merge_window_batch(spark, rows.where(f"kafka_offset = {offset}"), seen, results)
+    assert spark.read.parquet(seen).select("arrival_hour").distinct().count() == 2
+    assert [r.impressions for r in spark.read.parquet(results).collect()] == [2] * 12
