@@ -84,6 +84,16 @@ def test_replay_files_grow_with_the_messages(spark, small_dir):
     assert stage_messages(raw, work_path(spark, "many"), 2, file_bytes=20_000) > 4
 
 
+def test_large_replays_have_files_for_all_cores(spark):
+    from ctrflow.session import work_path
+    from ctrflow.streaming.replay import stage_messages
+
+    # Messages made up for the test.
+    many = spark.range(1_500_000).selectExpr("'impressions' topic", "0 kafka_partition", "id kafka_offset", "timestamp_millis(id) ts",
+                                             "timestamp_millis(id) logged_at", "binary('u,7') value", "'impression' kind")
+    assert stage_messages(many, work_path(spark, "large"), 2) > 4
+
+
 def test_time_bounded_run_then_resume(spark, small_dir):
     from pyspark.sql import functions as F
 
