@@ -1,11 +1,10 @@
 """A log of impressions with the clicks credited to each, kept from the live topics.
 
-Both topics are read as one stream. Each micro-batch adds its events to a
-table beside the checkpoint, by hour of event time. Once all messages up to a
-moment must have come, neither a click nor a later impression can change who
-gets which clicks before it: those impressions are settled and appended to the
-log, each once. Only the hours that are being settled are read again. A
-message may come as late as the given delay, and a click before its impression.
+Both topics are read as one stream, whose events are kept by hour of event
+time. Once all messages up to a moment must have come, neither a click nor a
+later impression can change who gets which clicks before it: those impressions
+are settled and appended to the log, each once. A message may come as late as
+the given delay, and a click before its impression.
 """
 
 from __future__ import annotations
@@ -14,70 +13,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrflow.operators.matching import MICROS, credit_clicks, in_delay_windows
-from ctrflow.operators.messages import well_formed_rows
 from ctrflow.plans.common import raw_messages
 from ctrflow.plans.matching import MAX_DELAY_S
 from ctrflow.session import work_path
 from ctrflow.sources.topics import IDENTITY, stream_topic_files
-from ctrflow.streaming.kept_tables import KeptTable
+from ctrflow.streaming.open_events import LONG_AGO, SettlingBatches
 from ctrflow.streaming.replay import files_per_trigger, stage_end_of_input, stage_messages
 from ctrflow.streaming.windowed import lateness_bound_s
 
 REPLAY_BATCHES = 8
 LOG_COLUMNS = [*IDENTITY, "ts", "user_id", "ad_id", "clicks", "first_click_ts"]
-HOUR_US = 3600 * MICROS
 
 
-class AttributionBatches:
-    """Keeps the events of each micro-batch and settles the impressions that no message can reach any more.
+class AttributionBatches(SettlingBatches):
+    """Settles the impressions whose clicks can no longer change.
 
     A message without an event time matches nothing; its arrival decides when
-    it is settled. A micro-batch that runs again replaces what it had written.
+    it is settled.
     """
 
+    columns = LOG_COLUMNS[:-2]
+
     def __init__(self, tables: str, log: str, delay_s: int, max_delay_s: int = MAX_DELAY_S) -> None:
-        self.events, self.log = f"{tables}/events", log
-        self.times = KeptTable(f"{tables}/times", "batch bigint", "newest_us bigint")
-        self.delay_us, self.max_delay_s = delay_s * MICROS, max_delay_s
+        super().__init__(tables, delay_s)
+        self.log, self.max_delay_s = log, max_delay_s
+
+    def event_time(self):
+        return F.coalesce("ts", "logged_at")
 
     def settled_until(self, newest_us: int | None) -> int:
         """The start of the first window that messages may still change, given the newest time read."""
         width = self.max_delay_s * MICROS
-        return -(1 << 60) if newest_us is None else (newest_us - self.delay_us) // width * width - width
-
-    def __call__(self, batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        at = F.coalesce("ts", "logged_at")
-        before = self.times.before(spark, number)
-        read = before.agg(F.max("newest_us")).first()[0]
-        since = self.settled_until(read)
-        rows = well_formed_rows(batch.withColumn("at", at), [*IDENTITY, "ts", "at", "user_id", "ad_id", "kind"]) \
-            .where(F.unix_micros("at") >= since).withColumn("hour", F.expr(f"unix_micros(at) div {HOUR_US}"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("hour").parquet(f"{self.events}/{number}")
-        self.times.write(batch.agg(F.max(F.unix_micros(at)).alias("newest_us")).where("newest_us is not null")
-                         .withColumn("batch", F.lit(number).cast("bigint")), number)
-        newest = self.times.before(spark, number + 1)
-        until = self.settled_until(newest.agg(F.max("newest_us")).first()[0])
-        if until > since:
-            # Micro-batches whose newest event is settled hold nothing that is still open.
-            open_batches = [r.batch for r in newest.where(F.col("newest_us") >= since).select("batch").collect()]
-            self.settle(spark, rows.schema, open_batches, since, until).write.mode("overwrite").parquet(f"{self.log}/batch={number}")
-
-    def settle(self, spark: SparkSession, schema, batches: list[int], since: int, until: int) -> DataFrame:
-        """The impressions from ``since`` up to ``until`` with their clicks."""
-        end = until + self.max_delay_s * MICROS
-        parts = [spark.read.schema(schema).parquet(f"{self.events}/{n}") for n in batches]
-        events = parts[0]
-        for part in parts[1:]:
-            events = events.unionByName(part)
+        return LONG_AGO if newest_us is None else (newest_us - self.delay_us) // width * width - width
+
+    def needed(self, since: int, until: int) -> tuple[int, int]:
+        return since, until + self.max_delay_s * MICROS
+
+    def settle(self, events: DataFrame, since: int, until: int, number: int) -> None:
         start = F.unix_micros("window.start")
         # Copies of a message are equal rows, so they meet in the group of their user, ad and window.
-        placed = (events.where(F.col("hour").between(since // HOUR_US, end // HOUR_US))
-                  .where((F.unix_micros("at") >= since) & (F.unix_micros("at") < end)).drop("hour")
-                  .withColumn("window", in_delay_windows("at", self.max_delay_s))
+        placed = (events.withColumn("window", in_delay_windows("at", self.max_delay_s))
                   .where((start >= since) & (start < until))
                   .repartition("window", "user_id", "ad_id").distinct())
-        return credit_clicks(placed, self.max_delay_s).select(*LOG_COLUMNS)
+        credit_clicks(placed, self.max_delay_s).select(*LOG_COLUMNS).write.mode("overwrite").parquet(f"{self.log}/batch={number}")
 
 
 def start_attribution_stream(messages: DataFrame, checkpoint: str, log: str, delay_s: int,

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from ctrflow.functions.rates import report_line
 from ctrflow.plans.common import raw_messages
-from ctrflow.session import build_session, path_exists, state_partitions, work_path
+from ctrflow.session import build_session, path_exists, work_path
 from ctrflow.sources.topics import IDENTITY, stream_from_kafka, stream_topic_files
 from ctrflow.streaming.decayed import start_decayed_stream
 from ctrflow.streaming.replay import files_per_trigger, stage_end_of_input, stage_messages
-from ctrflow.streaming.windowed import WINDOW_S, windowed_ctr_stream_frame
+from ctrflow.streaming.windowed import WINDOW_S, start_window_batches
 
 RUN_S = 180
 LAUNCH_BATCHES = 6
@@ -61,16 +61,13 @@ def take_arrivals(spark: SparkSession, tables: str, checkpoint: str, seconds: fl
 
 def start_windowed_rates(messages: DataFrame, checkpoint: str, output: str, trigger: dict):
     """The rates of windows over arrival time; each window is printed when it closes."""
-    rates = windowed_ctr_stream_frame(messages, ARRIVAL_DELAY, time_col="logged_at") \
-        .select("window_start", "window_end", "ad_id", "ctr", report_line(F.col("ad_id"), F.col("ctr")).alias("line"))
-
     def write(closed: DataFrame, number: int) -> None:
-        closed.write.mode("overwrite").parquet(f"{output}/rows/batch={number}")
-        closed.sparkSession.read.schema(closed.schema).parquet(f"{output}/rows/batch={number}") \
+        rows = closed.select("window_start", "window_end", "ad_id", "ctr", report_line(F.col("ad_id"), F.col("ctr")).alias("line"))
+        rows.write.mode("overwrite").parquet(f"{output}/rows/batch={number}")
+        rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/rows/batch={number}") \
             .select("line").write.mode("overwrite").text(f"{output}/lines/batch={number}")
 
-    with state_partitions(messages.sparkSession):
-        return rates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return start_window_batches(messages, checkpoint, write, ARRIVAL_DELAY, trigger, time_col="logged_at")
 
 
 def start_decayed_rates(messages: DataFrame, checkpoint: str, output: str, trigger: dict):

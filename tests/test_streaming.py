@@ -94,6 +94,23 @@ def test_large_replays_have_files_for_all_cores(spark):
     assert stage_messages(many, work_path(spark, "large"), 2) > 4
 
 
+def test_open_windows_need_no_stream_state_and_late_messages_count(spark):
+    from ctrflow.session import work_path
+    from ctrflow.sources.topics import stream_topic_files
+
+    root = work_path(spark, "open-windows")
+    times = [["12:00:01", "12:00:30"], ["12:00:02", "12:05:00"], ["12:00:03", "12:20:00"]]
+    for k, part in enumerate(times):
+        message_rows(spark, [(k, i, f"2026-11-02 {at}", "u,7") for i, at in enumerate(part)]).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        query = windowed_stream.start_windowed_stream(stream_topic_files(spark, f"{root}/source"), f"{root}/checkpoint", f"{root}/sink",
+                                                      "3 minutes", {"availableNow": True})
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    first = spark.read.parquet(f"{root}/sink").where("window_start = timestamp'2026-11-02 12:00:00'").collect()
+    # The third message of that minute comes after the window has closed.
+    assert [r.impressions for r in first] == [3]
+
+
 def test_time_bounded_run_then_resume(spark, small_dir):
     from pyspark.sql import functions as F
 
