@@ -289,6 +289,19 @@ def test_long_words_take_the_best_way_over_their_whole_length(spark, tokenizer):
     assert found[0] != best(" " + texts[0][:200]) + best(texts[0][200:400]) + best(texts[0][400:])
 
 
+def test_words_are_shuffled_once_and_solved_alike_in_any_portions(spark, tokenizer, monkeypatch, prose):
+    monkeypatch.setattr(pieces, "HELD_EDGES", 40, raising=False)
+    model = tokenizer_file("piece_bpe_32k.model")[1]
+    known, zero = pieces.vocabulary(model), pieces.first_byte(model)
+    words = [*sorted(set(prose(5, 80).split())), "na\u00efve", "\u6f22\U0001F600", "x"]
+    encoded = pieces.encode_pieces(table(spark, list(enumerate(words * 2))), model, block_bytes=300)
+    want = [pieces.solve_long_word(" " + w, dict(known), max(len(p) for p, _ in known), zero) for w in words * 2 if re.fullmatch(r"\w+", w)]
+    found = {r.doc_id: r.ids for r in encoded.collect()}
+    assert [found[i] for i, w in enumerate(words * 2) if re.fullmatch(r"\w+", w)] == want
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\((?:word|number)", plan.split("Initial Plan")[-1])) == 1
+
+
 def test_search_finds_the_nearest(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(600)]
