@@ -39,8 +39,8 @@ BLOCK = 8
 CROWD = 64
 # ``place`` packs a range of windows: its start, its length less one, and its
 # anchor's distance from the start.
-FIELDS = ("spot", "digit", "left", "right", "text", "place", "state")
-ROWS = "spot long, digit long, left long, right long, text long, place long, state byte"
+FIELDS = ("spot", "apart", "left", "right", "text", "place", "state")
+ROWS = "spot long, apart long, left long, right long, text long, place long, state byte"
 # A row's state: still alone, known to repeat, or settled and only passing
 # through. CROWDED is added where many rows share the first digit.
 ALONE, REPEATS, SETTLED, CROWDED = 0, 1, 2, 4
@@ -156,9 +156,10 @@ def packed(digit: np.ndarray, left: np.ndarray, right: np.ndarray, text: np.ndar
     """One batch's rows, with what repeats within the batch settled on the spot.
 
     Of rows equal in both digits one goes on to be compared and the others are
-    settled, as are those in ``done``. Where over ``CROWD`` rows share the
-    first digit only, the further ones are spread by both digits. So no digit
-    sends many rows to one task.
+    settled, as are those in ``done``. Nothing reads a settled row's digits any
+    more, so they are blanked to keep the shuffle small. Where over ``CROWD``
+    rows share the first digit only, the further ones are spread by both
+    digits. So no digit sends many rows to one task.
     """
     done = np.zeros(len(digit), bool) if done is None else done
     own = mixed(text.view(np.uint64) + place.view(np.uint64))
@@ -174,8 +175,11 @@ def packed(digit: np.ndarray, left: np.ndarray, right: np.ndarray, text: np.ndar
     state[done] = SETTLED
     heads = np.flatnonzero(new_digit)
     later = (pair - np.repeat(pair[heads], np.diff(np.append(heads, len(digit)))) >= CROWD) & (state != SETTLED)
-    spot = np.where(state == SETTLED, own, np.where(later, mixed(digit ^ mixed(left + right)), digit))
-    columns = [spot.view(np.int64), digit.view(np.int64), left.view(np.int64), right.view(np.int64), text, place,
+    settled = state == SETTLED
+    spot = np.where(settled, own, np.where(later, mixed(digit ^ mixed(left + right)), digit))
+    digit, left, right = np.where(settled, spot, digit), left * ~settled, right * ~settled
+    # The digit is mostly the spot itself, so their difference takes next to no room.
+    columns = [spot.view(np.int64), (digit ^ spot).view(np.int64), left.view(np.int64), right.view(np.int64), text, place,
                (state + CROWDED * later).astype(np.int8)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=list(FIELDS))
 
@@ -190,7 +194,8 @@ def compare(rows: DataFrame) -> DataFrame:
         edge = [np.full(1, -1, np.int64)] * len(FIELDS)
 
         def judge(columns: list[np.ndarray]) -> pa.RecordBatch:
-            spot, digit, left, right, text, place, state = columns
+            spot, apart, left, right, text, place, state = columns
+            digit = apart ^ spot
             open_to = (state >= 0) & (state & 3 != SETTLED)
             near = (spot[1:] == spot[:-1]) & (digit[1:] == digit[:-1]) & open_to[1:] & open_to[:-1]
             same = near & (left[1:] == left[:-1]) & (right[1:] == right[:-1])
@@ -210,7 +215,7 @@ def compare(rows: DataFrame) -> DataFrame:
                 yield judge(columns)
         yield judge([np.concatenate([h, e]) for h, e in zip(held, edge)])
 
-    return rows.repartition("spot").sortWithinPartitions("spot", "digit", "left", "right").mapInArrow(run, FOUND)
+    return rows.repartition("spot").sortWithinPartitions("spot", "apart", "left", "right").mapInArrow(run, FOUND)
 
 
 def joined_rows(found: list[tuple[np.ndarray, ...]], names: list[int]) -> pa.RecordBatch:

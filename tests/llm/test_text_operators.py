@@ -250,6 +250,15 @@ def test_passages_equal_brute_force(spark, prose, odd_docs):
     assert decontamination.drop_contaminated(odd_docs, bench).count() == odd_docs.count()
 
 
+def test_settled_rows_carry_nothing_but_their_place():
+    digit, right = np.array([5, 5, 5, 9], np.uint64), np.array([7, 7, 8, 7], np.uint64)
+    place = np.arange(4)
+    rows = repeats.packed(digit, np.zeros(4, np.uint64), right, place, place, done=np.array([False, False, False, True])).to_pylist()
+    settled = [r for r in rows if r["state"] == repeats.SETTLED]
+    assert len(settled) == 2 and all(r["apart"] == r["left"] == r["right"] == 0 for r in settled)
+    assert sorted((r["spot"] ^ r["apart"], r["right"]) for r in rows if r not in settled) == [(5, 7), (5, 8)]
+
+
 def test_repeats_equal_brute_force(spark, prose):
     shared = prose(5, 60)
     texts = [prose(1, 50) + shared, shared[3:] + prose(2, 50), prose(3, 80), prose(3, 80), "ab" * 150, None, "", shared[:199],
