@@ -22,39 +22,58 @@ from pyspark.sql import functions as F
 from ctrflow.functions.hashing import DEFAULT_BITS, DEFAULT_HASHES, filter_positions
 from ctrflow.functions.rates import report_line
 from ctrflow.operators.ewma import decayed_rate
-from ctrflow.operators.matching import bloom_flags, outcomes_from_flags, seen_flags
-from ctrflow.operators.messages import well_formed_events, well_formed_rows
+from ctrflow.operators.matching import outcomes_from_flags
+from ctrflow.operators.messages import well_formed_rows
 from ctrflow.plans.common import raw_messages
 from ctrflow.plans.decayed import ALPHA, SERIES_COLUMNS, decayed_series
-from ctrflow.plans.matching import MATCH_EVENT_COLUMNS
 from ctrflow.session import state_partitions, work_path
-from ctrflow.sources.topics import stream_topic_files
+from ctrflow.sources.topics import ARRIVAL_ORDER, stream_topic_files
 from ctrflow.streaming.kept_tables import KeptTable
 from ctrflow.streaming.replay import files_per_trigger, stage_messages
 
 REPLAY_BATCHES = 12
 PARTITION = ["topic", "kafka_partition"]
+EVENT = [*ARRIVAL_ORDER, "ad_id", "kind"]
 
 
-def with_new_users(messages: DataFrame) -> DataFrame:
-    """A message stream, and once for each user a row that holds only the user, as ``new_user``.
+def arrivals(messages: DataFrame, new_users: bool = True) -> DataFrame:
+    """The well-formed events of a message stream, and once for each user a row with ``is_new`` and only the user.
 
     That row comes in the micro-batch of the user's first event. Both parts
     read the same source at the same offsets.
     """
+    events = well_formed_rows(messages, [*EVENT, "user_id"]).withColumn("is_new", F.lit(False))
+    if not new_users:
+        return events
     users = well_formed_rows(messages, ["user_id"]).dropDuplicates(["user_id"])
-    return messages.withColumn("new_user", F.lit(None).cast("string")) \
-        .unionByName(users.select(F.col("user_id").alias("new_user")), allowMissingColumns=True)
+    return events.unionByName(users.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+
+
+def first_of_new_users(rows: DataFrame) -> DataFrame:
+    """The first event of each user that has a row with ``is_new``."""
+    first = F.min(F.when(~F.col("is_new"), F.struct(*EVENT))).alias("_first")
+    return rows.groupBy("user_id").agg(first, F.max("is_new").alias("_new")).filter(F.col("_new") & F.col("_first").isNotNull()) \
+        .select("_first.*")
+
+
+def seen_unless(events: DataFrame, unseen: DataFrame) -> DataFrame:
+    """Each event once, with ``seen``: whether it is missing from ``unseen``.
+
+    One shuffle by message removes copies and finds the unseen ones.
+    """
+    return events.select(*EVENT, F.lit(True).alias("seen")).unionByName(unseen.select(*EVENT, F.lit(False).alias("seen"))) \
+        .groupBy(*EVENT).agg(F.min("seen").alias("seen"))
 
 
 class DecayedBatches:
     """Turns micro-batches of messages into outcomes with their ads' averages.
 
-    Without a Bloom filter, the micro-batches are those of ``with_new_users``.
+    The micro-batches are those of :func:`arrivals`, with new users unless a Bloom filter replaces them.
     """
 
     def __init__(self, tables: str, sink: str, alpha: float = ALPHA, bloom: bool = False,
                  bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES, report: str | None = None) -> None:
+        self.tables = tables
         self.offsets = KeptTable(f"{tables}/offsets", "topic string, kafka_partition int", "kafka_offset bigint")
         self.positions = KeptTable(f"{tables}/positions", "position bigint")
         self.averages = KeptTable(f"{tables}/averages", "ad_id string", "n bigint, click_ma double, impression_ma double")
@@ -65,34 +84,34 @@ class DecayedBatches:
         # Kept, as each further pass would go through the stream's state again.
         batch = batch.persist()
         try:
-            if self.bloom:
-                self.process(batch, None, number)
-            else:
-                new = F.col("new_user").isNotNull()
-                self.process(batch.filter(~new).drop("new_user"), batch.filter(new).select(F.col("new_user").alias("user_id")), number)
+            read = self.offsets.before(batch.sparkSession, number).withColumnRenamed("kafka_offset", "_read")
+            unread = batch.join(read, PARTITION, "left") \
+                .filter(F.col("_read").isNull() | (F.col("kafka_offset") > F.col("_read"))).drop("_read")
+            unseen = self.first_to_set(unread, number) if self.bloom else first_of_new_users(unread)
+            self.write_series(outcomes_from_flags(seen_unless(unread.filter(~F.col("is_new")), unseen)), number)
+            self.offsets.write(batch.filter(~F.col("is_new")).groupBy(*PARTITION).agg(F.max("kafka_offset").alias("kafka_offset")), number)
         finally:
             batch.unpersist()
 
-    def process(self, messages: DataFrame, new_users: DataFrame | None, number: int) -> None:
-        read = self.offsets.before(messages.sparkSession, number).withColumnRenamed("kafka_offset", "_read")
-        unread = messages.join(read, PARTITION, "left") \
-            .filter(F.col("_read").isNull() | (F.col("kafka_offset") > F.col("_read"))).drop("_read")
-        events = well_formed_events(unread, MATCH_EVENT_COLUMNS).persist()
-        try:
-            flagged = self.flag_by_filter(events, number) if new_users is None else \
-                seen_flags(events, candidates=events.join(new_users, "user_id", "left_semi"))
-            self.write_series(outcomes_from_flags(flagged), number)
-        finally:
-            events.unpersist()
-        self.offsets.write(messages.groupBy(*PARTITION).agg(F.max("kafka_offset").alias("kafka_offset")), number)
+    def first_to_set(self, events: DataFrame, number: int) -> DataFrame:
+        """The events that one Bloom filter over all events has not seen: the first to set one of its positions.
 
-    def flag_by_filter(self, events: DataFrame, number: int) -> DataFrame:
-        """Adds ``seen``: whether one Bloom filter over all events says so."""
+        The time at which a position is first set is a plain minimum. Only
+        events of those times are then compared in their full order.
+        """
+        position = F.explode(filter_positions(F.col("user_id"), self.bits, self.hashes)).alias("position")
         before = self.positions.before(events.sparkSession, number)
-        found = events.select("user_id").distinct() \
-            .select(F.explode(filter_positions(F.col("user_id"), self.bits, self.hashes)).alias("position"))
-        self.positions.write(found.select(F.col("position").cast("bigint")).distinct().join(before, "position", "left_anti"), number)
-        return bloom_flags(events, self.bits, self.hashes, already_set=before).withColumnRenamed("flagged", "seen")
+        times = events.select("logged_at", position).join(before, "position", "left_anti") \
+            .groupBy("position").agg(F.min("logged_at").alias("logged_at")).persist()
+        try:
+            self.positions.write(times, number)
+            path = f"{self.tables}/unseen/{number}"
+            events.join(times.select("logged_at").distinct(), "logged_at", "left_semi").select(*EVENT, position) \
+                .join(times, ["position", "logged_at"]).groupBy("position").agg(F.min(F.struct(*EVENT)).alias("_first")) \
+                .select("_first.*").distinct().write.mode("overwrite").parquet(path)
+        finally:
+            times.unpersist()
+        return events.sparkSession.read.schema(events.select(*EVENT).schema).parquet(path)
 
     def write_series(self, outcomes: DataFrame, number: int) -> None:
         """Appends the outcomes; an average that starts at 0 here adds to what is left of the earlier one."""
@@ -108,8 +127,8 @@ class DecayedBatches:
         written = outcomes.sparkSession.read.schema(series.select(*SERIES_COLUMNS).schema).parquet(path)
         if self.report:
             written.select(report_line(F.col("ad_id"), F.col("ctr"))).write.mode("overwrite").text(f"{self.report}/batch={number}")
-        latest = written.groupBy("ad_id").agg(F.max(F.struct("n", "click_ma", "impression_ma")).alias("_latest"))
-        self.averages.write(latest.select("ad_id", "_latest.*"), number)
+        averages = [F.max_by(c, "n").alias(c) for c in ("click_ma", "impression_ma")]
+        self.averages.write(written.groupBy("ad_id").agg(F.max("n").alias("n"), *averages), number)
 
 
 def start_decayed_stream(messages: DataFrame, checkpoint: str, sink: str, alpha: float = ALPHA,
@@ -123,7 +142,7 @@ def start_decayed_stream(messages: DataFrame, checkpoint: str, sink: str, alpha:
     """
     step = DecayedBatches(f"{checkpoint}/tables", sink, alpha, bloom, report=report)
     with state_partitions(messages.sparkSession):
-        return ((messages if bloom else with_new_users(messages)).writeStream
+        return (arrivals(messages, new_users=not bloom).writeStream
                 .foreachBatch(lambda batch, number: step(batch, number))
                 .option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "1 second"})).start())
