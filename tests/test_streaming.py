@@ -74,6 +74,24 @@ def test_lagging_partition_loses_nothing_and_a_repeated_batch_changes_nothing(sp
     assert len(lines) == len(expected) and lines.count("Ad: 7 Clickthrough: 0.0") == sum(e[4] == 0 for e in expected)
 
 
+def test_filter_finds_the_first_to_set_a_position_among_events_of_one_moment(spark):
+    from pyspark.sql import functions as F
+
+    from ctrflow.operators.matching import bloom_flags
+    from ctrflow.session import work_path
+
+    # Events made up for the test: 200 users at four moments, with copies.
+    events = spark.range(400).selectExpr("timestamp_seconds(id div 60 * 10) logged_at", "if(id % 2 = 0, 'impressions', 'clicks') topic",
+                                         "int(id % 3) kafka_partition", "399 - id kafka_offset", "'7' ad_id", "'impression' kind",
+                                         "concat('u', id % 200) user_id")
+    events = events.unionAll(events.where("user_id < 'u15'"))
+    step = decayed_stream.DecayedBatches(work_path(spark, "ties"), "unused", bloom=True, bits=500, hashes=3)
+    found = [r.kafka_offset for r in step.first_to_set(events, 0).collect()]
+    expected = bloom_flags(events, 500, 3).where(~F.col("flagged")).select("kafka_offset").distinct().collect()
+    assert sorted(found) == sorted(r.kafka_offset for r in expected) and len(found) > 50
+    assert step.first_to_set(events, 1).count() == 0
+
+
 def test_replay_files_grow_with_the_messages(spark, small_dir):
     from ctrflow.plans.common import raw_messages
     from ctrflow.session import work_path
