@@ -92,6 +92,20 @@ def test_filter_finds_the_first_to_set_a_position_among_events_of_one_moment(spa
     assert step.first_to_set(events, 1).count() == 0
 
 
+def test_users_are_kept_on_disk_whatever_the_session(spark):
+    from ctrflow.session import STATE_STORE, state_partitions
+
+    before = spark.conf.get(STATE_STORE)
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(STATE_STORE, in_memory)
+    try:
+        with state_partitions(spark):
+            assert "RocksDB" in spark.conf.get(STATE_STORE)
+        assert spark.conf.get(STATE_STORE) == in_memory
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def test_replay_files_grow_with_the_messages(spark, small_dir):
     from ctrflow.plans.common import raw_messages
     from ctrflow.session import work_path
